@@ -22,6 +22,8 @@ hot customer over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +33,26 @@ from grossnet.sources.model import SalesModel
 SALE_KEY = ["customer_code", "product_code", "date"]
 
 
-def _sales(m: SalesModel, fiscal_year: int | None) -> DataFrame:
+Years = int | Iterable[int] | None
+
+
+def _year_list(fiscal_year: Years) -> list[int] | None:
+    if fiscal_year is None:
+        return None
+    if isinstance(fiscal_year, int):
+        return [fiscal_year]
+    return sorted({int(y) for y in fiscal_year})
+
+
+def _sales(m: SalesModel, fiscal_year: Years) -> DataFrame:
     sales = m.sales
-    if fiscal_year is not None:
-        sales = sales.where(F.col("fiscal_year") == F.lit(int(fiscal_year)))
+    years = _year_list(fiscal_year)
+    if years is not None:
+        sales = sales.where(F.col("fiscal_year").isin(years))
     return sales
 
 
-def _post(m: SalesModel, sales: DataFrame, fiscal_year: int | None) -> DataFrame:
+def _post(m: SalesModel, sales: DataFrame, fiscal_year: Years) -> DataFrame:
     post = m.post_deductions
     if fiscal_year is not None:
         # Only deductions dated on a day that has a sale of the year can match.
@@ -65,8 +79,8 @@ def _priced(m: SalesModel, sales: DataFrame) -> DataFrame:
     )
 
 
-def waterfall(m: SalesModel, fiscal_year: int | None = None) -> DataFrame:
-    """All waterfall rows with every dimension attribute, optionally for one stored fiscal year.
+def waterfall(m: SalesModel, fiscal_year: Years = None) -> DataFrame:
+    """All waterfall rows with every dimension attribute, optionally for some stored fiscal years.
 
     Reports aggregate this frame; column pruning keeps only the attributes a
     report uses, so unused names never travel through the shuffle.
@@ -152,6 +166,6 @@ NET_SALES_COLUMNS = [
 ]
 
 
-def net_sales(m: SalesModel, fiscal_year: int | None = None) -> DataFrame:
+def net_sales(m: SalesModel, fiscal_year: Years = None) -> DataFrame:
     """Final stage: net sales after both deduction stages, one row per match."""
     return waterfall(m, fiscal_year).select(*NET_SALES_COLUMNS)

@@ -12,16 +12,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grossnet.operators import (
+    activity,
+    approximate,
+    forecast,
     growth,
     quality,
     rankings,
     rates,
     reports,
     restatements,
+    segments,
     statements,
     waterfall,
 )
+from grossnet.plans import (
+    corrections,
+    loading,
+    net_sales_table,
+    report_pack,
+    sql_views,
+    stamping,
+)
+from grossnet.plans.storage import fresh_folder
 from grossnet.sources.model import load_model, load_restatements
+from grossnet.streaming import restatements as streams
 
 FISCAL_YEAR = 2021
 MARKET = "India"
@@ -250,11 +264,112 @@ def discount_change_by_customer(spark: SparkSession, base: str) -> DataFrame:
 # Corrections feed
 
 
-def apply_sales_restatements_view(spark: SparkSession, base: str) -> DataFrame:
-    return restatements.apply_sales_restatements(
-        load_model(spark, base).sales, load_restatements(spark, base)
+def restatement_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return restatements.restatement_outcomes(load_restatements(spark, base))
+
+
+def new_and_lost_customers(spark: SparkSession, base: str) -> DataFrame:
+    return activity.new_and_lost_customers(load_model(spark, base))
+
+
+# Approximate aggregates
+
+
+def approx_distinct_customers_by_market(spark: SparkSession, base: str) -> DataFrame:
+    return approximate.approx_distinct_customers_by_market(load_model(spark, base))
+
+
+def approx_quantity_quantiles_by_market(spark: SparkSession, base: str) -> DataFrame:
+    return approximate.approx_quantity_quantiles_by_market(load_model(spark, base))
+
+
+def approx_top_products_by_units(spark: SparkSession, base: str) -> DataFrame:
+    return approximate.approx_top_products_by_units(load_model(spark, base))
+
+
+# Segmentation and forecast
+
+
+def customer_value_segments(spark: SparkSession, base: str) -> DataFrame:
+    return segments.customer_value_segments(_w(spark, base))
+
+
+def forecast_market_net_sales(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.forecast_market_net_sales(_w(spark, base))
+
+
+# Jobs that write tables into a fresh folder under the session's checkpoint directory
+
+
+def load_sales_model(spark: SparkSession, base: str) -> DataFrame:
+    return loading.load_sales_model(spark, base, fresh_folder(spark, "load_sales_model"))
+
+
+def stamp_fiscal_year(spark: SparkSession, base: str) -> DataFrame:
+    out = fresh_folder(spark, "stamp_fiscal_year")
+    stamping.write_stamped_sales(load_model(spark, base).sales, out)
+    return stamping.read_stamped_sales(spark, out)
+
+
+def net_sales(spark: SparkSession, base: str) -> DataFrame:
+    table = fresh_folder(spark, "net_sales")
+    net_sales_table.write_net_sales(spark, load_model(spark, base), table)
+    return net_sales_table.read_net_sales(spark, table)
+
+
+def apply_sales_restatements(spark: SparkSession, base: str) -> DataFrame:
+    out = fresh_folder(spark, "apply_sales_restatements")
+    corrections.write_corrected_sales(
+        load_model(spark, base).sales, load_restatements(spark, base), out
     )
+    return corrections.read_corrected_sales(spark, out)
 
 
-def restatement_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    return restatements.restatement_outcomes(load_restatements(spark, base))
+def refresh_net_sales_incremental(spark: SparkSession, base: str) -> DataFrame:
+    m = load_model(spark, base)
+    current = m.with_sales(m.sales.dropDuplicates(restatements.SALE_KEY))
+    table = fresh_folder(spark, "refresh_net_sales_incremental")
+    net_sales_table.write_net_sales(spark, current, table)
+    net_sales_table.refresh_net_sales(spark, current, load_restatements(spark, base), table)
+    return net_sales_table.read_net_sales(spark, table)
+
+
+def register_sql_views(spark: SparkSession, base: str) -> DataFrame:
+    sql_views.register_sql_views(spark, load_model(spark, base))
+    return spark.sql(
+        "SELECT get_fiscal_year(date) AS fiscal_year, count(*) AS waterfall_rows, "
+        "sum(net_sales) AS net_sales FROM net_sales GROUP BY get_fiscal_year(date)"
+    )
+
+
+def finance_report_pack(spark: SparkSession, base: str) -> DataFrame:
+    out = fresh_folder(spark, "finance_report_pack")
+    return report_pack.finance_report_pack(spark, load_model(spark, base), FISCAL_YEAR, out)
+
+
+# Streams over the corrections feed
+
+
+# The feed is the one corrections file in the table folder.
+FEED_FILE = "sales_restatements.parquet"
+
+
+def stream_sales_restatements(spark: SparkSession, base: str) -> DataFrame:
+    state = fresh_folder(spark, "stream_sales_restatements")
+    streams.run_restatement_stream(spark, base, state, pattern=FEED_FILE)
+    return streams.corrected_sales(spark, load_model(spark, base).sales, state)
+
+
+def restatement_volume_by_week(spark: SparkSession, base: str) -> DataFrame:
+    state = fresh_folder(spark, "restatement_volume_by_week")
+    streams.run_weekly_volume_stream(spark, base, state, pattern=FEED_FILE)
+    return streams.read_weekly_volume(spark, state)
+
+
+def stream_corrected_units_by_market(spark: SparkSession, base: str) -> DataFrame:
+    m = load_model(spark, base)
+    state = fresh_folder(spark, "stream_corrected_units_by_market")
+    streams.run_corrected_units_stream(
+        spark, m.sales, m.customers, base, state, pattern=FEED_FILE
+    )
+    return streams.read_corrected_units(spark, state)
