@@ -12,12 +12,12 @@ stages::
 The price and the pre-invoice rate are matched on the fiscal year stored with
 the sale; a null stored year matches nothing.
 
-Plan shape: the dimension and yearly-rate tables join first (adaptive
-execution broadcasts them when their measured size allows and sort-merges them
-otherwise), so unmatched sales are dropped before the one large fact-to-fact
-join with the post-invoice deductions, which shuffles both facts on the full
-sale key (date, customer, product). Hashing the full key spreads the rows of a
-hot customer over many tasks.
+Plan shape: the one large join, of the two fact tables, shuffles both on the
+full sale key (date, customer, product) and sort-merges them; hashing the full
+key spreads the rows of a hot customer over many tasks. The dimension and
+yearly-rate tables join after it (adaptive execution broadcasts them when
+their measured size allows and sort-merges them otherwise), so the shuffle
+carries only the narrow sales and deduction columns.
 """
 
 from __future__ import annotations
@@ -55,13 +55,15 @@ def _sales(m: SalesModel, fiscal_year: Years) -> DataFrame:
 def _post(m: SalesModel, sales: DataFrame, fiscal_year: Years) -> DataFrame:
     post = m.post_deductions
     if fiscal_year is not None:
-        # Only deductions dated on a day that has a sale of the year can match.
-        # The distinct sale dates of a year are bounded by the calendar, so the
+        # Only deductions dated on a day that has a sale of the years can
+        # match. The distinct sale dates are bounded by the calendar, so the
         # set is broadcast; the semi-join drops the other years' deductions
         # before the large shuffle.
         dates = sales.select("date").distinct()
         post = post.join(F.broadcast(dates), "date", "left_semi")
-    return post
+    # A fact table of unbounded size: always a shuffled sort-merge join (which
+    # spills), never a broadcast chosen from a compressed-file size estimate.
+    return post.hint("merge")
 
 
 def _priced(m: SalesModel, sales: DataFrame) -> DataFrame:
@@ -82,14 +84,14 @@ def _priced(m: SalesModel, sales: DataFrame) -> DataFrame:
 def waterfall(m: SalesModel, fiscal_year: Years = None) -> DataFrame:
     """All waterfall rows with every dimension attribute, optionally for some stored fiscal years.
 
-    Reports aggregate this frame; column pruning keeps only the attributes a
-    report uses, so unused names never travel through the shuffle.
+    The fact-to-fact join comes first, while the sales rows are still narrow,
+    and the dimension joins and money arithmetic run after its shuffle, spread
+    over all its partitions. Reports aggregate this frame; column pruning keeps
+    only the attributes a report uses.
     """
     sales = _sales(m, fiscal_year)
-    priced = _priced(m, sales)
-    post = _post(m, sales, fiscal_year)
-    joined = priced.join(post, SALE_KEY)
-    joined = joined.withColumn(
+    matched = sales.join(_post(m, sales, fiscal_year), SALE_KEY)
+    joined = _priced(m, matched).withColumn(
         "post_invoice_discounts", F.col("discounts_pct") + F.col("other_deductions_pct")
     )
     return joined.withColumn(

@@ -33,7 +33,7 @@ from grossnet.plans import (
     sql_views,
     stamping,
 )
-from grossnet.plans.storage import fresh_folder
+from grossnet.plans.storage import fresh_folder, shared_root
 from grossnet.sources.model import load_model, load_restatements
 from grossnet.streaming import restatements as streams
 
@@ -104,10 +104,6 @@ def sales_postinv_discount(spark: SparkSession, base: str) -> DataFrame:
     return waterfall.sales_postinv_discount(load_model(spark, base))
 
 
-def net_sales_view(spark: SparkSession, base: str) -> DataFrame:
-    return waterfall.net_sales(load_model(spark, base))
-
-
 # Rankings and shares
 
 
@@ -164,6 +160,7 @@ def product_share_of_division(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pareto_customers(spark: SparkSession, base: str) -> DataFrame:
+    shared_root(spark)
     return rankings.pareto_customers(_w(spark, base, FISCAL_YEAR), FISCAL_YEAR)
 
 
@@ -291,6 +288,7 @@ def approx_top_products_by_units(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_value_segments(spark: SparkSession, base: str) -> DataFrame:
+    shared_root(spark)
     return segments.customer_value_segments(_w(spark, base))
 
 

@@ -2,8 +2,10 @@
 
 Jobs write into the shared folder the session names as its checkpoint
 directory (``spark.checkpoint.dir``), which on a cluster is reachable from
-every executor. Each run takes a fresh sub-folder, so runs never collide and
-nothing has to be deleted.
+every executor. When a session names none, a ``checkpoints`` folder under the
+session's warehouse directory is used and set as the checkpoint directory, so
+``DataFrame.checkpoint`` works too. Each run takes a fresh sub-folder, so runs
+never collide and nothing has to be deleted.
 """
 
 from __future__ import annotations
@@ -14,13 +16,13 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; raises if the session has none."""
+    """The session's checkpoint directory, set under the warehouse directory if it was unset."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir to a folder shared by the cluster"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/checkpoints")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
