@@ -21,7 +21,7 @@ DEFAULT_MARKET = "India"
 BADGE_THRESHOLD = 5_000_000
 
 # The decimal text of an integer: optional minus, no leading zeros, no spaces.
-_CANONICAL_INT = re.compile(r"-?(0|[1-9][0-9]*)")
+_CANONICAL_INT = re.compile(r"0|-?[1-9][0-9]*")
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 
 
