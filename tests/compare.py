@@ -36,3 +36,10 @@ def diff(spark_rows, reference_rows, limit: int = 5) -> str:
         f"spark rows={sum(a.values())} reference rows={sum(b.values())}\n"
         f"only in spark: {only_a}\nonly in reference: {only_b}"
     )
+
+
+def same_order(spark_rows, reference_rows) -> bool:
+    """True when both hold the same exact values in the same order."""
+    return [tuple(_norm(v) for v in r) for r in spark_rows] == [
+        tuple(_norm(v) for v in r) for r in reference_rows
+    ]
