@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
@@ -114,16 +115,24 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one table at ``path`` with the declared schema of ``name``.
 
-    The file's own schema is checked first (only footers are read), so a
-    missing column raises ``ValueError`` rather than reading as null. Columns
-    come back in declared order and with declared types.
+    The files are listed once and their own schema is checked, so a missing
+    column raises ``ValueError`` rather than reading as null. Columns come back
+    in declared order and with declared types. A column is cast only where the
+    file's type differs from the declared one, so filters on columns that
+    already have the declared type still reach the Parquet scan.
     """
     schema = SCHEMAS[name]
-    found = set(spark.read.parquet(path).columns)
+    frame = spark.read.parquet(path)
+    found = {f.name: f.dataType for f in frame.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in found]
     if missing:
         raise ValueError(f"{name} at {path} lacks columns {missing}")
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return frame.select(
+        *[
+            F.col(f.name) if found[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 @dataclass(frozen=True)
