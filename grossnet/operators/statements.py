@@ -58,6 +58,17 @@ def pnl_by_division_year(w: DataFrame) -> DataFrame:
     )
 
 
+def pnl_by_segment_year(w: DataFrame) -> DataFrame:
+    """P&L statement per product division, segment, category and fiscal year, with units.
+
+    The product hierarchy below the division: a null category is a group of
+    its own. One map-side combined aggregate over the waterfall.
+    """
+    return w.groupBy("division", "segment", "category", "fiscal_year").agg(
+        _units(), *_pnl_lines()
+    )
+
+
 def gross_to_net_by_year(w: DataFrame) -> DataFrame:
     """Company-wide gross-to-net summary per fiscal year in millions, with the row count."""
     return w.groupBy("fiscal_year").agg(

@@ -195,6 +195,10 @@ def pnl_by_division_year(spark: SparkSession, base: str) -> DataFrame:
     return statements.pnl_by_division_year(_w(spark, base))
 
 
+def pnl_by_segment_year(spark: SparkSession, base: str) -> DataFrame:
+    return statements.pnl_by_segment_year(_w(spark, base))
+
+
 def gross_to_net_by_year(spark: SparkSession, base: str) -> DataFrame:
     return statements.gross_to_net_by_year(_w(spark, base))
 

@@ -36,7 +36,7 @@ def _pct(a: str, b: str, scale: int = 2) -> str:
 WATERFALL_CTE = """
 ns AS (
   SELECT s.date, s.fiscal_year, s.product_code, s.customer_code, s.sold_quantity,
-         p.product, p.variant, p.division, c.customer, c.market, c.region, c.channel, c.platform,
+         p.product, p.variant, p.division, p.segment, p.category, c.customer, c.market, c.region, c.channel, c.platform,
          g.gross_price, pre.pre_invoice_discount_pct,
          CAST(round(s.sold_quantity * g.gross_price, 2) AS DECIMAL(18,2)) AS total_gross_price,
          CAST(pd.discounts_pct + pd.other_deductions_pct AS DECIMAL(6,4)) AS post_invoice_discounts
@@ -307,6 +307,13 @@ SELECT division, fiscal_year, CAST(sum(sold_quantity) AS BIGINT) AS sold_quantit
 FROM w GROUP BY division, fiscal_year
 """
 
+PNL_BY_SEGMENT_YEAR_SQL = f"""
+WITH {WATERFALL_CTE}
+SELECT division, segment, category, fiscal_year,
+       CAST(sum(sold_quantity) AS BIGINT) AS sold_quantity, {_PNL_LINES}
+FROM w GROUP BY division, segment, category, fiscal_year
+"""
+
 GROSS_TO_NET_BY_YEAR_SQL = f"""
 WITH {WATERFALL_CTE}
 SELECT fiscal_year, count(*) AS waterfall_rows, CAST(sum(sold_quantity) AS BIGINT) AS sold_quantity,
