@@ -81,6 +81,24 @@ def orphan_post_deductions(m: SalesModel) -> DataFrame:
     )
 
 
+def price_coverage_gaps(m: SalesModel) -> DataFrame:
+    """Product codes sold in a stored fiscal year that has no list price for them.
+
+    These sales drop out of the waterfall at the pricing join. One row per
+    (product_code, fiscal_year) with the number of sales rows and their units;
+    a null stored year matches no price and is reported as its own year. The
+    anti-join keeps only unpriced rows before the aggregate, which combines
+    map-side.
+    """
+    unpriced = m.sales.join(
+        m.prices.select("product_code", "fiscal_year"), ["product_code", "fiscal_year"], "left_anti"
+    )
+    return unpriced.groupBy("product_code", "fiscal_year").agg(
+        F.count(F.lit(1)).alias("sales_rows"),
+        F.sum("sold_quantity").cast("long").alias("sold_quantity"),
+    )
+
+
 def sales_key_conflicts(m: SalesModel) -> DataFrame:
     """Sale keys delivered with more than one distinct version of the row."""
     return (

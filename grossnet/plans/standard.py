@@ -238,6 +238,10 @@ def orphan_post_deductions(spark: SparkSession, base: str) -> DataFrame:
     return quality.orphan_post_deductions(load_model(spark, base))
 
 
+def price_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return quality.price_coverage_gaps(load_model(spark, base))
+
+
 def sales_key_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return quality.sales_key_conflicts(load_model(spark, base))
 

@@ -509,6 +509,15 @@ WHERE NOT EXISTS (SELECT 1 FROM fact_sales_monthly s
                     AND s.date = pd.date)
 """
 
+PRICE_COVERAGE_GAPS_SQL = """
+SELECT s.product_code, s.fiscal_year, count(*) AS sales_rows,
+       CAST(sum(s.sold_quantity) AS BIGINT) AS sold_quantity
+FROM fact_sales_monthly s
+WHERE NOT EXISTS (SELECT 1 FROM fact_gross_price g
+                  WHERE g.product_code = s.product_code AND g.fiscal_year = s.fiscal_year)
+GROUP BY s.product_code, s.fiscal_year
+"""
+
 SALES_KEY_CONFLICTS_SQL = """
 SELECT date, customer_code, product_code, count(*) AS versions
 FROM (SELECT DISTINCT * FROM fact_sales_monthly)
