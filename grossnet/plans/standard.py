@@ -10,6 +10,7 @@ under the session's checkpoint directory and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grossnet.operators import (
     activity,
@@ -183,6 +184,15 @@ def region_yoy_growth(spark: SparkSession, base: str) -> DataFrame:
     return growth.region_yoy_growth(_w(spark, base))
 
 
+def customer_churn_risk(spark: SparkSession, base: str) -> DataFrame:
+    m = load_model(spark, base)
+    latest = m.sales.select(F.max("fiscal_year")).first()[0]
+    if latest is None:
+        return growth.customer_churn_risk(waterfall.waterfall(m, []), 0)
+    years = [latest - 2, latest - 1, latest]
+    return growth.customer_churn_risk(waterfall.waterfall(m, years), latest)
+
+
 def pnl_by_market_year(spark: SparkSession, base: str) -> DataFrame:
     return statements.pnl_by_market_year(_w(spark, base))
 

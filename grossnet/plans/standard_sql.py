@@ -277,6 +277,25 @@ CUSTOMER_YOY_GROWTH_SQL = _yoy_sql("customer")
 PRODUCT_YOY_GROWTH_SQL = _yoy_sql("product")
 REGION_YOY_GROWTH_SQL = _yoy_sql("region")
 
+CUSTOMER_CHURN_RISK_SQL = f"""
+WITH {WATERFALL_CTE},
+latest AS (SELECT max(fiscal_year) AS y FROM fact_sales_monthly),
+c AS (
+  SELECT customer_code, any_value(customer) AS customer, any_value(market) AS market,
+         CAST(sum(net_sales) FILTER (WHERE fiscal_year = (SELECT y FROM latest) - 2)
+              AS DECIMAL(28,2)) AS y2,
+         CAST(sum(net_sales) FILTER (WHERE fiscal_year = (SELECT y FROM latest) - 1)
+              AS DECIMAL(28,2)) AS y1,
+         CAST(sum(net_sales) FILTER (WHERE fiscal_year = (SELECT y FROM latest))
+              AS DECIMAL(28,2)) AS y0
+  FROM w GROUP BY customer_code
+)
+SELECT customer_code, customer, market, (SELECT y FROM latest) AS fiscal_year,
+       y2 AS net_sales_two_years_before, y1 AS net_sales_year_before, y0 AS net_sales,
+       CAST(y2 - y0 AS DECIMAL(28,2)) AS decline, {_pct('y2 - y0', 'y2')} AS decline_pct
+FROM c WHERE y2 > y1 AND y1 > y0
+"""
+
 _PNL_LINES = """
        CAST(sum(total_gross_price) AS DECIMAL(28,2)) AS gross_sales,
        CAST(sum(total_gross_price - net_invoice_sales) AS DECIMAL(28,2)) AS pre_invoice_deductions,
