@@ -8,6 +8,8 @@ names that split name-based reports.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +101,41 @@ def price_coverage_gaps(m: SalesModel) -> DataFrame:
     )
 
 
+def quantity_outliers(m: SalesModel, factor: int = 100) -> DataFrame:
+    """Monthly sales whose units are at least ``factor`` times the usual units of that sale line.
+
+    The usual units of a (customer_code, product_code) line are the exact
+    median of its positive monthly quantities. A line holds at most one sale
+    per month (repeats aside), so its group is bounded by the calendar however
+    large a customer is. Measured against its own line, a unit value keyed
+    about a thousand times too large stands out, while a large account's
+    ordinary months do not. ``times_usual`` is the ratio rounded half up to
+    one decimal, computed on integers (twice the median is a whole number).
+    """
+    line = ["customer_code", "product_code"]
+    usual = (
+        m.sales.where(F.col("sold_quantity") > 0)
+        .groupBy(*line)
+        .agg(F.median("sold_quantity").alias("usual_quantity"))
+    )
+    flagged = m.sales.join(usual, line).where(
+        F.col("sold_quantity") >= F.col("usual_quantity") * F.lit(factor)
+    )
+    twice_usual = (F.col("usual_quantity") * 2).cast("long")
+    tenths = F.call_function(
+        "div", F.col("sold_quantity") * 40 + twice_usual, twice_usual * 2
+    )
+    return flagged.select(
+        "date",
+        "customer_code",
+        "product_code",
+        "sold_quantity",
+        "fiscal_year",
+        F.col("usual_quantity").cast("decimal(20,1)").alias("usual_quantity"),
+        (tenths.cast("decimal(20,0)") * F.lit(Decimal("0.1"))).cast("decimal(21,1)").alias("times_usual"),
+    )
+
+
 def sales_key_conflicts(m: SalesModel) -> DataFrame:
     """Sale keys delivered with more than one distinct version of the row."""
     return (

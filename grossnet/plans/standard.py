@@ -252,6 +252,10 @@ def price_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
     return quality.price_coverage_gaps(load_model(spark, base))
 
 
+def quantity_outliers(spark: SparkSession, base: str) -> DataFrame:
+    return quality.quantity_outliers(load_model(spark, base))
+
+
 def sales_key_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return quality.sales_key_conflicts(load_model(spark, base))
 

@@ -537,6 +537,19 @@ WHERE NOT EXISTS (SELECT 1 FROM fact_gross_price g
 GROUP BY s.product_code, s.fiscal_year
 """
 
+QUANTITY_OUTLIERS_SQL = """
+WITH usual AS (
+  SELECT customer_code, product_code, median(sold_quantity) AS med
+  FROM fact_sales_monthly WHERE sold_quantity > 0 GROUP BY customer_code, product_code
+)
+SELECT s.date, s.customer_code, s.product_code, s.sold_quantity, s.fiscal_year,
+       CAST(u.med AS DECIMAL(20,1)) AS usual_quantity,
+       CAST((s.sold_quantity * 40 + CAST(u.med * 2 AS BIGINT)) // (CAST(u.med * 2 AS BIGINT) * 2)
+            * 0.1 AS DECIMAL(21,1)) AS times_usual
+FROM fact_sales_monthly s JOIN usual u USING (customer_code, product_code)
+WHERE s.sold_quantity >= u.med * 100
+"""
+
 SALES_KEY_CONFLICTS_SQL = """
 SELECT date, customer_code, product_code, count(*) AS versions
 FROM (SELECT DISTINCT * FROM fact_sales_monthly)
