@@ -4,13 +4,15 @@ A row is bad when a key column or a measure is null, or when another distinct
 row has the same key. Clean rows go to ``<out>/clean/<table>``; bad rows go
 to ``<out>/quarantine/<table>`` with a ``reason``. Counts are gathered with
 ``Observation`` metrics while each table is written, so reporting them costs
-no extra pass over the data.
+no extra pass over the data. Each table is shuffled once, on its key columns.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +39,11 @@ def _any_null(columns: tuple[str, ...]) -> Column:
 def annotate(df: DataFrame, name: str) -> DataFrame:
     """Distinct rows of table ``name`` with ``__copies`` and a quarantine ``reason`` (null if clean)."""
     keys, measures = KEYS[name], MEASURES[name]
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    # One shuffle on the key columns serves both the grouping of exact repeats
+    # (the keys are a subset of all columns) and the window over each key. A
+    # key holds one sale, price or rate and its copies, so no partition skews.
+    by_key = df.repartition(*keys)
+    distinct = by_key.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
     versions = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     reason = (
         F.when(_any_null(keys), F.lit("null_key"))
@@ -51,7 +57,9 @@ def clean_table(
     spark: SparkSession, df: DataFrame, name: str, out: str
 ) -> tuple[str, int, int, int, int]:
     """Write the clean and quarantined rows of one table; return its report row."""
-    annotated = annotate(df, name)
+    # Both writes read the annotated rows from disk instead of repeating the
+    # shuffles; blocks lost with an executor are recomputed from the lineage.
+    annotated = annotate(df, name).persist(StorageLevel.DISK_ONLY)
     columns = df.columns
     clean_obs, bad_obs = Observation(f"{name}_clean"), Observation(f"{name}_quarantine")
     metrics = [F.count(F.lit(1)).alias("rows"), F.sum("__copies").alias("copies")]
@@ -69,6 +77,7 @@ def clean_table(
         .write.mode("overwrite")
         .parquet(f"{out}/quarantine/{name}")
     )
+    annotated.unpersist()
     clean, bad = clean_obs.get, bad_obs.get
     written, quarantined = int(clean["rows"]), int(bad["rows"])
     read = int(clean["copies"] or 0) + int(bad["copies"] or 0)
