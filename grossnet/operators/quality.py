@@ -111,14 +111,12 @@ def quantity_outliers(m: SalesModel, factor: int = 100) -> DataFrame:
     about a thousand times too large stands out, while a large account's
     ordinary months do not. ``times_usual`` is the ratio rounded half up to
     one decimal, computed on integers (twice the median is a whole number).
+    The median is a window over the line, so the sales are shuffled once, by
+    line, and never joined back to an aggregate.
     """
-    line = ["customer_code", "product_code"]
-    usual = (
-        m.sales.where(F.col("sold_quantity") > 0)
-        .groupBy(*line)
-        .agg(F.median("sold_quantity").alias("usual_quantity"))
-    )
-    flagged = m.sales.join(usual, line).where(
+    line = Window.partitionBy("customer_code", "product_code")
+    positive = F.when(F.col("sold_quantity") > 0, F.col("sold_quantity"))
+    flagged = m.sales.withColumn("usual_quantity", F.median(positive).over(line)).where(
         F.col("sold_quantity") >= F.col("usual_quantity") * F.lit(factor)
     )
     twice_usual = (F.col("usual_quantity") * 2).cast("long")
