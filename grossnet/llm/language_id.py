@@ -225,16 +225,12 @@ def _interpolate(langs: list[str], parts: list[tuple[np.ndarray, np.ndarray]]) -
     return models
 
 
-def calibrate(models: Models, texts: list[str], langs: list[str], passing: float = 0.999, margin: float = 2.5) -> None:
+def calibrate(models: Models, own: np.ndarray, lowest: np.ndarray, letters: np.ndarray, passing: float = 0.999, margin: float = 2.5) -> None:
     """Set how high a cross-entropy each language accepts.
 
-    The limit is ``margin`` times what ``passing`` of its labelled texts stay below, so that
-    texts of a learned language are kept.
+    Takes labelled texts by the number of their language, their cross-entropy in it and their letters. The limit is
+    ``margin`` times what ``passing`` of a language's texts stay below, so that texts of a learned language are kept.
     """
-    entropies, letters = models.entropies(texts)
-    index = {lang: k for k, lang in enumerate(models.langs)}
-    own = np.array([index[lang] for lang in langs], dtype=np.int64)
-    lowest = entropies[np.arange(len(texts)), own]
     models.usual = np.zeros(len(models.langs))
     models.limits = np.full(len(models.langs), np.inf)
     for k in range(len(models.langs)):
@@ -245,17 +241,36 @@ def calibrate(models: Models, texts: list[str], langs: list[str], passing: float
             models.limits[k] = margin * max(np.quantile(over, passing), 1.0)
 
 
+def _own_entropies(labelled: DataFrame, models: Models) -> DataFrame:
+    """Of each labelled text the number of its language, its cross-entropy in it and its letters."""
+    shared = labelled.sparkSession.sparkContext.broadcast(models)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = {lang: k for k, lang in enumerate(shared.value.langs)}
+        for batch in batches:
+            own = np.array([index[lang] for lang in batch.column(0).to_pylist()], dtype=np.int64)
+            row = 0
+            for texts in _batches_of_texts(batch.column(1)):
+                entropies, letters = shared.value.entropies(texts)
+                mine = own[row : row + len(texts)]
+                row += len(texts)
+                columns = [pa.array(mine), pa.array(entropies[np.arange(len(texts)), mine]), pa.array(letters)]
+                yield pa.RecordBatch.from_arrays(columns, names=["own", "entropy", "letters"])
+
+    return labelled.select("lang", "text").mapInArrow(run, "own long, entropy double, letters long")
+
+
 def train(labelled: DataFrame, max_grams: int = MAX_GRAMS, calibration_texts: int = CALIBRATION_TEXTS) -> Models:
     """Learn from the ``text`` and ``lang`` of ``labelled``.
 
     Every labelled text is counted. Limits for rejection come from about ``calibration_texts`` of them, chosen by hash.
     """
-    counts = saved(count_grams(labelled))
-    models = fit(counts, max_grams)
+    models = fit(saved(count_grams(labelled)), max_grams)
     rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
     share = calibration_texts / max(1, rows.select("lang").count())
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).collect()
-    calibrate(models, [r.text for r in chosen], [r.lang for r in chosen])
+    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    found = _own_entropies(chosen, models).toArrow()
+    calibrate(models, *(np.asarray(found.column(c).combine_chunks()) for c in ("own", "entropy", "letters")))
     return models
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grossnet.llm.components import connected
-from grossnet.llm.storage import saved
+from grossnet.llm.storage import saved, small_side
 from grossnet.llm.word_arrays import LOWER, Texts, mix, slices, span_hashes
 
 WORDS = 5
@@ -178,7 +178,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     signed = saved(_signed(docs))
     nodes = saved(signed.filter("node IS NOT NULL").groupBy("node").agg(F.min(F.struct("doc_id", "bands")).alias("one")).select("node", "one.*"))
     pairs = saved(_candidates(nodes))
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "doc_id")
+    needed = small_side(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "doc_id"))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")).join(needed, "doc_id")
     links = saved(_verified(pairs, saved(_sets(texts.select("node", "text"))), similarity))
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
@@ -192,7 +192,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
 
 def deduplicated(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each class. Documents without a doc_id are all kept."""
-    kept = near_duplicates(docs, similarity).filter("doc_id = class_id").select("doc_id").distinct()
-    one_each = docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return one_each.unionByName(docs.filter("doc_id IS NULL"))
+    """``docs`` with one document of each class. Documents without a doc_id are all kept; rows that repeat a doc_id become one."""
+    classes = saved(near_duplicates(docs, similarity).filter("doc_id IS NOT NULL"))
+    repeated = classes.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").select("doc_id")
+    others = classes.filter("doc_id != class_id").select("doc_id")
+    if repeated.isEmpty():
+        return docs.join(small_side(others), "doc_id", "left_anti").select(*docs.columns)
+    once = docs.join(small_side(others.union(repeated).distinct()), "doc_id", "left_anti").select(*docs.columns)
+    again = docs.join(small_side(repeated.join(others, "doc_id", "left_anti")), "doc_id", "left_semi").select(*docs.columns)
+    return once.unionByName(again.dropDuplicates(["doc_id"]))
