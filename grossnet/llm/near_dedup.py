@@ -10,7 +10,10 @@ Bands of registers find candidates, which are verified on their full sets of
 shingles. Equal texts are reduced to one beforehand. Within a band's bucket,
 texts are compared with two of its members, not all with all: with the member
 that shares most buckets with others, which is the least changed of a group of
-edited copies, and with a random one that differs from band to band.
+edited copies, and with a random one that differs from band to band. Large
+buckets are then divided by a second band, and the same is done in each part
+with the texts that are not yet in one class; this is repeated with other
+second bands until it finds no further link.
 """
 
 from __future__ import annotations
@@ -31,6 +34,11 @@ BANDS = 24
 ROWS = 4
 REGISTERS = BANDS * ROWS
 SIMILARITY = 0.8
+#: Buckets with more texts are divided further, by so many second bands.
+LARGE = 16
+SECOND_BANDS = 6
+#: Candidates whose registers agree less often by this much than their similarity asks for are not looked up.
+TOLERANCE = 0.18
 _DOC_BITS = np.uint64(48)
 _HASH = np.uint64((1 << 48) - 1)
 
@@ -98,14 +106,16 @@ def _bands(signature: np.ndarray) -> np.ndarray:
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """doc_id, node (hash of the words, null if there are none) and bands of each text."""
+    """doc_id, node (hash of the words, null if there are none), bands and 16 bits of each register of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in slices(batch.column(1)):
                 doc, hashes, weights, whole = shingles(texts)
                 used, doc = np.unique(doc, return_inverse=True)
-                bands = _bands(signatures(doc, hashes, weights, len(used)))
+                registers = signatures(doc, hashes, weights, len(used))
+                bands, sketches = _bands(registers), np.full(len(texts), None)
+                sketches[used] = [r.tobytes() for r in registers.astype("<u2")]
                 counts = np.zeros(len(texts), np.int32)
                 counts[used] = BANDS
                 limits = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
@@ -113,19 +123,21 @@ def _signed(docs: DataFrame) -> DataFrame:
                     batch.column(0).slice(row, len(texts)),
                     pa.array(whole.view(np.int64), mask=counts == 0),
                     pa.ListArray.from_arrays(limits, pa.array(bands.ravel().view(np.int64))),
+                    pa.array(sketches, pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "node", "bands"])
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "node", "bands", "sketch"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, node long, bands array<long>")
+    return rows.mapInArrow(run, "doc_id long, node long, bands array<long>, sketch binary")
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
+def _shared_buckets(rows: DataFrame) -> DataFrame:
+    """Of node and band: those in bands that several texts have, with how many."""
+    return saved(rows.join(rows.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band"))
+
+
+def _candidates(members: DataFrame, pull: DataFrame) -> DataFrame:
     """Pairs a < b of texts that share a bucket, each text with two members of the bucket."""
-    rows = nodes.select("node", F.explode("bands").alias("band"))
-    shared = rows.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    members = saved(rows.join(shared, "band"))
-    pull = members.groupBy("node").agg(F.sum(F.log2("n")).alias("pull"))
     chosen = members.join(pull, "node").groupBy("band").agg(
         F.max(F.struct("pull", "node")).alias("hub"), F.min(F.struct(F.xxhash64("node", "band").alias("draw"), "node")).alias("drawn")
     )
@@ -134,6 +146,26 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
+def _second_bands(nodes: DataFrame, members: DataFrame, shifts: range) -> DataFrame:
+    """node and band for the texts in large buckets, with each of their bands joined to those that follow by ``shifts``."""
+    crowded = members.filter(F.col("n") > LARGE).select("node").distinct()
+    joined = [f"xxhash64(bands[{i}], bands[{(i + k) % BANDS}])" for i in range(BANDS) for k in shifts]
+    return nodes.join(crowded, "node").select("node", F.explode(F.expr(f"array({', '.join(joined)})")).alias("band"))
+
+
+def _likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose registers agree often enough to be that similar."""
+    least = (similarity - TOLERANCE) * REGISTERS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(c.to_pylist()), "<u2").reshape(-1, REGISTERS) for c in batch.columns[2:])
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array((x == y).sum(axis=1) >= least))
+
+    of = lambda end: nodes.select(F.col("node").alias(end), F.col("sketch").alias(f"of_{end}"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long")
+
+
 def _sets(docs: DataFrame) -> DataFrame:
     """The sorted 32-bit hashes of each text's shingles, as bytes."""
 
@@ -176,13 +208,32 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     or equal texts connects them. A null text, or one without words, is alone in its class. Rows that repeat are in one class.
     """
     signed = saved(_signed(docs))
-    nodes = saved(signed.filter("node IS NOT NULL").groupBy("node").agg(F.min(F.struct("doc_id", "bands")).alias("one")).select("node", "one.*"))
-    pairs = saved(_candidates(nodes))
-    needed = small_side(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "doc_id"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")).join(needed, "doc_id")
-    links = saved(_verified(pairs, saved(_sets(texts.select("node", "text"))), similarity))
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    roots = connected(links).join(nodes.select("node", "doc_id"), "node")
+    one = F.min(F.struct("doc_id", "bands", "sketch")).alias("one")
+    nodes = saved(signed.filter("node IS NOT NULL").groupBy("node").agg(one).select("node", "one.*"))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        pairs = saved(_likely(pairs, nodes, similarity))
+        needed = small_side(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "doc_id"))
+        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")).join(needed, "doc_id")
+        return saved(_verified(pairs, saved(_sets(texts.select("node", "text")).dropDuplicates(["node"])), similarity))
+
+    members = _shared_buckets(nodes.select("node", F.explode("bands").alias("band")))
+    pull = saved(members.groupBy("node").agg(F.sum(F.log2("n")).alias("pull")))
+    found = links(_candidates(members, pull))
+    roots = saved(connected(found))
+    for shift in range(1, BANDS, SECOND_BANDS):
+        shifts = range(shift, min(shift + SECOND_BANDS, BANDS))
+        more = _candidates(_shared_buckets(_second_bands(nodes, members, shifts)), pull)
+        for end in ("a", "b"):
+            more = more.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
+        apart = F.coalesce("root_a", "a") != F.coalesce("root_b", "b")
+        new = links(more.filter(apart).select("a", "b"))
+        if new.isEmpty():
+            break
+        found = found.union(new)
+        roots = saved(connected(new.union(roots.select("root", "node"))))
+    degree = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    roots = roots.join(nodes.select("node", "doc_id"), "node")
     smallest = roots.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     linked = roots.join(smallest, "root").join(degree, "node").select("node", "class_id", "n_links")
     classes = nodes.select("node", "doc_id").join(linked, "node", "left")
