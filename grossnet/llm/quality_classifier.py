@@ -195,7 +195,8 @@ def train(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEX
     share = training_texts / max(1, known.count())
     chosen = small_side(known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))))
     texts = docs.join(chosen, "doc_id").select(F.col("text").cast("string"), "quality")
-    rows = texts.mapInArrow(run, "quality int, lengths binary, features binary").orderBy(F.xxhash64("features"), "quality").collect()
+    rows = texts.mapInArrow(run, "quality int, lengths binary, features binary").collect()
+    rows.sort()  # so that reruns train alike
     return fit([(np.frombuffer(r.lengths, "<i8"), np.frombuffer(r.features, "<f4").reshape(-1, 3 * OWN_FEATURES), r.quality) for r in rows])
 
 
