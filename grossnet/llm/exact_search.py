@@ -88,13 +88,12 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     data_root, data_order = cover_tree(vectors)
     queries, query_ids = queries[query_order], query_ids[query_order]
     vectors, ids = vectors[data_order], ids[data_order]
-    lowest = np.iinfo(np.int64).min
     scores = np.full((len(queries), k), -np.inf)
     best = np.full((len(queries), k), np.iinfo(np.int64).max)
 
     def limit(q: Node, d: Node) -> float:
         reach = q.radius * np.linalg.norm(d.center) + d.radius * np.linalg.norm(q.center) + q.radius * d.radius
-        return (float(q.center @ d.center) + reach) * 1.0 + 1e-6 * (1 + reach)
+        return float(q.center @ d.center) + reach + 1e-6 * (1 + reach)
 
     def compare(q: Node, d: Node) -> None:
         rows, columns = slice(q.start, q.stop), slice(d.start, d.stop)
@@ -121,8 +120,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
             turn += 1
             heapq.heappush(heap, (-limit(x, y), turn, x, y))
     rows, columns = np.nonzero(np.isfinite(scores))
-    found = scores[rows, columns]
-    return query_order[rows], best[rows, columns], np.where(np.isfinite(found), found, lowest).astype(np.int64)
+    return query_order[rows], best[rows, columns], scores[rows, columns].astype(np.int64)
 
 
 def _whole_vectors(vectors: DataFrame) -> DataFrame:
@@ -145,9 +143,9 @@ def top_k(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     groups = max(1, -(-asked.count() // GROUP_QUERIES))
     block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).alias("block")
     group = F.pmod(F.xxhash64("vec_id", F.lit(2)), F.lit(groups)).alias("query_group")
-    everywhere = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    data = rows.select("length", block, everywhere(groups).cast("long").alias("query_group"), "vec_id", "v") if groups > 1 else rows.select("length", block, F.lit(0).cast("long").alias("query_group"), "vec_id", "v")
-    queries = asked.select("length", everywhere(blocks).alias("block"), group, "vec_id", "v").withColumn("block", F.col("block").cast("long"))
+    everywhere = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    data = rows.select("length", block, everywhere(groups).alias("query_group"), "vec_id", "v")
+    queries = asked.select("length", everywhere(blocks).alias("block"), group, "vec_id", "v")
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         flat = np.asarray(table.column("v").combine_chunks().flatten())

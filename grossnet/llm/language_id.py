@@ -29,7 +29,7 @@ MAX_GRAMS = 400_000
 #: Labelled texts that set the limits for rejection.
 CALIBRATION_TEXTS = 4_000
 #: Characters of text handled at once.
-SLICE_CHARS = 2 << 20
+SLICE_CHARS = 1 << 19
 #: Beyond so many characters, a longer text no longer makes its cross-entropy more certain.
 CERTAIN = 400
 UNKNOWN = "und"
@@ -73,9 +73,10 @@ def _grams(codes: np.ndarray) -> np.ndarray:
 def _batches_of_texts(column: pa.Array) -> Iterator[list[str]]:
     """The texts in lists of about ``SLICE_CHARS`` characters; nulls are empty."""
     texts, size = [], 0
-    for text in pc.fill_null(column, "").to_pylist():
-        texts.append(text)
-        size += len(text) + 1
+    for row in range(0, len(column), 100):
+        some = pc.fill_null(column.slice(row, 100), "").to_pylist()
+        texts += some
+        size += sum(map(len, some))
         if size >= SLICE_CHARS:
             yield texts
             texts, size = [], 0

@@ -82,8 +82,8 @@ def cuts(sizes: DataFrame, goals: DataFrame) -> DataFrame:
 
 
 def _sized(docs: DataFrame, seed: int) -> DataFrame:
-    size = F.col("size") if "size" in docs.columns else word_count(F.col("text"))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size.alias("size")).withColumn("place", _place(seed))
+    size = word_count(F.col("text")).alias("size")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size).withColumn("place", _place(seed))
 
 
 def _taken() -> Column:

@@ -8,12 +8,11 @@ A shingle stops sending once its next arrival is later than all registers.
 
 Bands of registers find candidates, which are verified on their full sets of
 shingles. Equal texts are reduced to one beforehand. Within a band's bucket,
-texts are compared with two of its members, not all with all: with the member
-that shares most buckets with others, which is the least changed of a group of
-edited copies, and with a random one that differs from band to band. Large
-buckets are then divided by a second band, and the same is done in each part
-with the texts that are not yet in one class; this is repeated with other
-second bands until it finds no further link.
+texts are not compared all with all but with the member that shares most buckets
+with others, which is the least changed of a group of edited copies, and in
+small buckets also with a random one that differs from band to band. Texts in large
+buckets are then sorted by their bands, and neighbours that are not yet in one
+class are compared; this is repeated until it finds no further link.
 """
 
 from __future__ import annotations
@@ -34,9 +33,10 @@ BANDS = 24
 ROWS = 4
 REGISTERS = BANDS * ROWS
 SIMILARITY = 0.8
-#: Buckets with more texts are divided further, by so many second bands.
+#: Texts in buckets with more members than this are also compared with their neighbours, in blocks of so many.
 LARGE = 16
-SECOND_BANDS = 6
+BLOCK = 1_000
+PARTNERS = 4
 #: Candidates whose registers agree less often by this much than their similarity asks for are not looked up.
 TOLERANCE = 0.18
 _DOC_BITS = np.uint64(48)
@@ -131,26 +131,55 @@ def _signed(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, node long, bands array<long>, sketch binary")
 
 
-def _shared_buckets(rows: DataFrame) -> DataFrame:
-    """Of node and band: those in bands that several texts have, with how many."""
-    return saved(rows.join(rows.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band"))
-
-
-def _candidates(members: DataFrame, pull: DataFrame) -> DataFrame:
-    """Pairs a < b of texts that share a bucket, each text with two members of the bucket."""
-    chosen = members.join(pull, "node").groupBy("band").agg(
-        F.max(F.struct("pull", "node")).alias("hub"), F.min(F.struct(F.xxhash64("node", "band").alias("draw"), "node")).alias("drawn")
-    )
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs a < b of texts that share a bucket, each text with one or two members of the bucket."""
+    pull = members.groupBy("node").agg(F.sum(F.log2("n")).alias("pull"))
+    drawn = F.min(F.when(F.col("n") <= LARGE, F.struct(F.xxhash64("node", "band").alias("draw"), "node")))
+    chosen = members.join(pull, "node").groupBy("band").agg(F.max(F.struct("pull", "node")).alias("hub"), drawn.alias("drawn"))
     picks = chosen.select("band", F.array("hub.node", "drawn.node").alias("picks"))
     pairs = members.join(picks, "band").select("node", F.explode("picks").alias("other")).filter("node != other")
-    return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    return _ordered(pairs, "node", "other")
+
+
+def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+
 
+def _neighbours(crowded: DataFrame, similarity: float) -> DataFrame:
+    """Pairs a < b of similar texts from different classes, from large buckets.
 
-def _second_bands(nodes: DataFrame, members: DataFrame, shifts: range) -> DataFrame:
-    """node and band for the texts in large buckets, with each of their bands joined to those that follow by ``shifts``."""
-    crowded = members.filter(F.col("n") > LARGE).select("node").distinct()
-    joined = [f"xxhash64(bands[{i}], bands[{(i + k) % BANDS}])" for i in range(BANDS) for k in shifts]
-    return nodes.join(crowded, "node").select("node", F.explode(F.expr(f"array({', '.join(joined)})")).alias("band"))
+    Texts are sorted by a band and those that follow it, and each block of a sorted partition is compared with itself
+    and the one before on the registers. Each text gives out its few most similar partners. Range partitions
+    divide the largest buckets, and blocks bound the memory.
+    """
+    least = (similarity - TOLERANCE / 2) * REGISTERS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(at, BLOCK)
+                band, node, root = (np.asarray(part.column(k)) for k in range(3))
+                here = band, node, root, np.frombuffer(b"".join(part.column(3).to_pylist()), "<u2").reshape(-1, REGISTERS)
+                both = here if last is None else tuple(map(np.concatenate, zip(last, here)))
+                able = (band[:, None] == both[0]) & (root[:, None] != both[2])
+                rows, others = np.nonzero(able)
+                agree = np.zeros(able.shape, np.int16)
+                for i in range(0, len(rows), 100_000):
+                    x, y = rows[i : i + 100_000], others[i : i + 100_000]
+                    agree[x, y] = (here[3][x] == both[3][y]).sum(axis=1)
+                best = np.argsort(-agree, axis=1, kind="stable")[:, :PARTNERS]
+                x = np.repeat(np.arange(len(node)), best.shape[1])
+                keep = agree[x, best.ravel()] >= least
+                one, other = node[x][keep], both[1][best.ravel()][keep]
+                yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(other)], names=["one", "other"])
+                last = here
+
+    rows = crowded.select("node", "root", "sketch", F.posexplode("bands").alias("i", "band"), "bands")
+    follow = F.array(*[F.element_at("bands", ((F.col("i") + k) % BANDS + 1).cast("int")) for k in (1, 2, 3)])
+    placed = rows.select("band", "node", "root", "sketch", follow.alias("follow")).repartitionByRange("band", "follow", "node")
+    ends = placed.sortWithinPartitions("band", "follow", "node").drop("follow").mapInArrow(run, "one long, other long")
+    return _ordered(ends, "one", "other")
 
 
 def _likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
@@ -212,22 +241,19 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     nodes = saved(signed.filter("node IS NOT NULL").groupBy("node").agg(one).select("node", "one.*"))
 
     def links(pairs: DataFrame) -> DataFrame:
-        pairs = saved(_likely(pairs, nodes, similarity))
+        pairs = saved(pairs)
         needed = small_side(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "doc_id"))
         texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")).join(needed, "doc_id")
         return saved(_verified(pairs, saved(_sets(texts.select("node", "text")).dropDuplicates(["node"])), similarity))
 
-    members = _shared_buckets(nodes.select("node", F.explode("bands").alias("band")))
-    pull = saved(members.groupBy("node").agg(F.sum(F.log2("n")).alias("pull")))
-    found = links(_candidates(members, pull))
+    rows = nodes.select("node", F.explode("bands").alias("band"))
+    members = saved(rows.join(rows.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band"))
+    crowded = saved(members.filter(F.col("n") > LARGE).select("node").distinct().join(nodes.select("node", "bands", "sketch"), "node"))
+    found = links(_likely(_candidates(members), nodes, similarity))
     roots = saved(connected(found))
-    for shift in range(1, BANDS, SECOND_BANDS):
-        shifts = range(shift, min(shift + SECOND_BANDS, BANDS))
-        more = _candidates(_shared_buckets(_second_bands(nodes, members, shifts)), pull)
-        for end in ("a", "b"):
-            more = more.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
-        apart = F.coalesce("root_a", "a") != F.coalesce("root_b", "b")
-        new = links(more.filter(apart).select("a", "b"))
+    while not crowded.isEmpty():
+        classed = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        new = links(_neighbours(classed, similarity))
         if new.isEmpty():
             break
         found = found.union(new)

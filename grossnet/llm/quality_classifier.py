@@ -25,6 +25,8 @@ TRAINING_TEXTS = 6_000
 #: In training, longer texts are cut into chains of so many lines.
 CHAIN = 64
 THRESHOLD = 0.7
+#: Texts judged together: chains are followed line by line, so many at once save steps.
+SLICE_BYTES = 4 << 20
 
 
 def _kinds() -> np.ndarray:
@@ -184,7 +186,7 @@ def train(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEX
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in slices(batch.column(0)):
+            for row, texts in slices(batch.column(0), SLICE_BYTES):
                 doc, length, features = line_features(texts)
                 limits = np.searchsorted(doc, np.arange(len(texts) + 1))
                 cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(limits, limits[1:])], pa.binary())
@@ -208,7 +210,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in slices(batch.column(1)):
+            for row, texts in slices(batch.column(1), SLICE_BYTES):
                 found = model.scores(*line_features(texts), len(texts))
                 columns = [batch.column(0).slice(row, len(texts)), pa.array(found), pa.array((found >= THRESHOLD).astype(np.int32))]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "score", "predicted"])

@@ -16,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; it bounds the memory of the arrays.
-SLICE_BYTES = 4 << 20
-BLOCK_BYTES = 1 << 20
+SLICE_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -53,7 +53,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         base = starts[i]
         j = max(i + 1, int(np.searchsorted(ends, base + BLOCK_BYTES, side="right")))
         size = int(ends[j - 1] - base)
-        power, inverse = _powers(1 << max(20, size.bit_length()))
+        power, inverse = _powers(1 << max(18, size.bit_length()))
         sums = np.zeros(size + 1, dtype=np.uint64)
         np.cumsum((data[base : base + size].astype(np.uint64) + np.uint64(1)) * power[:size], out=sums[1:])
         a, b = starts[i:j] - base, ends[i:j] - base
