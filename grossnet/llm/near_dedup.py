@@ -36,7 +36,7 @@ SIMILARITY = 0.8
 #: Texts in buckets with more members than this are also compared with their neighbours, in blocks of so many.
 LARGE = 16
 BLOCK = 1_000
-PARTNERS = 4
+PARTNERS = 2
 #: Candidates whose registers agree less often by this much than their similarity asks for are not looked up.
 TOLERANCE = 0.18
 _DOC_BITS = np.uint64(48)
