@@ -48,3 +48,12 @@ def month_start(date: Column | str) -> Column:
     """First day of the calendar month of ``date``."""
     d = F.col(date) if isinstance(date, str) else date
     return F.trunc(d, "month")
+
+
+def last_complete_year(date: Column | str = "date") -> Column:
+    """Aggregate: the last fiscal year up to whose final month, August, there are dates; null without dates.
+
+    A year that is still running would look like a slump next to full years.
+    """
+    latest = F.max(date)
+    return (F.year(F.add_months(latest, 5)) - 1).cast("int")

@@ -7,21 +7,12 @@ only, which keeps the Python work proportional to the number of names.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def normalize_name_text(text: str | None) -> str | None:
-    """NFC, trim, collapse white-space runs to one space, then lower-case."""
-    if text is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", text).split()).lower()
-
-
 def normalized_name(name: Column | str) -> Column:
     """Name after NFC composition, white-space trimming and collapsing, and lower-casing.
 

@@ -21,7 +21,8 @@ def forecast_market_net_sales(w: DataFrame) -> DataFrame:
     The slope and intercept are SQL aggregates (``regr_slope``,
     ``regr_intercept``) over the market's (year, millions) points, so the fit
     is one grouped aggregate. A market with a single year forecasts its last
-    value.
+    value. Years that are still running are left out by passing a waterfall
+    without them, see ``last_complete_year``.
     """
     yearly = yearly_market_net_sales(w).withColumn("__y", F.col("net_sales_mln").cast("double"))
     fit = yearly.groupBy("market").agg(

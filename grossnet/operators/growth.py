@@ -55,7 +55,8 @@ def customer_churn_risk(w: DataFrame, year: int) -> DataFrame:
     Exact net sales of ``year - 2``, ``year - 1`` and ``year`` per customer
     code come from one aggregate of conditional sums (no window, no self-join).
     A code is kept when it has sales in all three years and each year is
-    strictly below the one before. ``decline`` is the fall over the two years
+    strictly below the one before. ``year`` should be complete, see
+    ``last_complete_year``. ``decline`` is the fall over the two years
     and ``decline_pct`` that fall as a percentage of the first year.
     """
     years = [year - 2, year - 1, year]
@@ -65,10 +66,8 @@ def customer_churn_risk(w: DataFrame, year: int) -> DataFrame:
 
     per_customer = (
         w.where(F.col("fiscal_year").isin(years))
-        .groupBy("customer_code")
+        .groupBy("customer_code", "customer", "market")
         .agg(
-            F.any_value("customer").alias("customer"),
-            F.any_value("market").alias("market"),
             in_year(years[0]).alias("net_sales_two_years_before"),
             in_year(years[1]).alias("net_sales_year_before"),
             in_year(years[2]).alias("net_sales"),

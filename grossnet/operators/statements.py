@@ -40,12 +40,12 @@ def pnl_by_market_year(w: DataFrame) -> DataFrame:
 def pnl_by_customer_year(w: DataFrame) -> DataFrame:
     """P&L per customer code and fiscal year, with the customer's name and market.
 
-    Summed per code first; the name and market are functions of the code, so
-    they are carried along with ``first`` instead of widening the group key.
+    The name and market are functions of the code, so grouping by them too
+    changes no group, and the sums stay in a hash aggregate.
     """
-    return w.groupBy("customer_code", "fiscal_year").agg(
-        F.first("customer").alias("customer"), F.first("market").alias("market"), *_pnl_lines()
-    )
+    sums = w.groupBy("customer_code", "fiscal_year", "customer", "market").agg(*_pnl_lines())
+    names = ["customer_code", "fiscal_year", "customer", "market"]
+    return sums.select(*names, *[c for c in sums.columns if c not in names])
 
 
 def pnl_by_division_year(w: DataFrame) -> DataFrame:

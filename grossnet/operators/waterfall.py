@@ -14,10 +14,12 @@ the sale; a null stored year matches nothing.
 
 Plan shape: the one large join, of the two fact tables, shuffles both on the
 full sale key (date, customer, product) and sort-merges them; hashing the full
-key spreads the rows of a hot customer over many tasks. The dimension and
-yearly-rate tables join after it (adaptive execution broadcasts them when
-their measured size allows and sort-merges them otherwise), so the shuffle
-carries only the narrow sales and deduction columns.
+key spreads the rows of a hot customer over many tasks. The master tables
+are joined to their yearly rates first, so the facts meet only two more tables:
+customers with discounts, then products with prices (adaptive execution
+broadcasts them when their measured size allows and sort-merges them
+otherwise). The customer side comes first: the product join then deals the rows
+anew, so the partition of a hot customer can be split.
 """
 
 from __future__ import annotations
@@ -68,11 +70,10 @@ def _post(m: SalesModel, sales: DataFrame, fiscal_year: Years) -> DataFrame:
 
 def _priced(m: SalesModel, sales: DataFrame) -> DataFrame:
     """Sales joined to product, price, pre-invoice rate and customer, with the first two stages."""
-    priced = (
-        sales.join(m.products, "product_code")
-        .join(m.prices, ["product_code", "fiscal_year"])
-        .join(m.pre_deductions, ["customer_code", "fiscal_year"])
-        .join(m.customers, "customer_code")
+    customer_years = m.pre_deductions.join(m.customers, "customer_code")
+    product_years = m.prices.join(m.products, "product_code")
+    priced = sales.join(customer_years, ["customer_code", "fiscal_year"]).join(
+        product_years, ["product_code", "fiscal_year"]
     )
     gross = money(F.col("sold_quantity") * F.col("gross_price"))
     return priced.withColumn("total_gross_price", gross).withColumn(

@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from grossnet.plans.storage import shared_root
 from grossnet.sources.model import KEYS, MEASURES, MODEL_TABLES, read_table, table_path
 
 REPORT_SCHEMA = T.StructType(
@@ -57,9 +56,10 @@ def clean_table(
     spark: SparkSession, df: DataFrame, name: str, out: str
 ) -> tuple[str, int, int, int, int]:
     """Write the clean and quarantined rows of one table; return its report row."""
-    # Both writes read the annotated rows from disk instead of repeating the
-    # shuffles; blocks lost with an executor are recomputed from the lineage.
-    annotated = annotate(df, name).persist(StorageLevel.DISK_ONLY)
+    # Both writes read the annotated rows from the shared checkpoint folder
+    # instead of repeating the shuffles; a lost executor takes none of them along.
+    shared_root(spark)
+    annotated = annotate(df, name).checkpoint()
     columns = df.columns
     clean_obs, bad_obs = Observation(f"{name}_clean"), Observation(f"{name}_quarantine")
     metrics = [F.count(F.lit(1)).alias("rows"), F.sum("__copies").alias("copies")]
@@ -77,7 +77,6 @@ def clean_table(
         .write.mode("overwrite")
         .parquet(f"{out}/quarantine/{name}")
     )
-    annotated.unpersist()
     clean, bad = clean_obs.get, bad_obs.get
     written, quarantined = int(clean["rows"]), int(bad["rows"])
     read = int(clean["copies"] or 0) + int(bad["copies"] or 0)

@@ -73,6 +73,7 @@ def write_net_sales(
     ``years_per_job`` bounds how many years one Spark job computes: smaller
     batches lose less work to a stop, larger ones scan the post-invoice
     deductions fewer times. By default all unfinished years run in one job.
+    To resume, call it again with the same ``table``.
     """
     done = finished_years(spark, table)
     todo = [y for y in sales_years(m.sales) if y not in done]
@@ -118,7 +119,10 @@ def refresh_net_sales(
     years = touched_years(m.sales, winners)
     if not years:
         return years
-    corrected = m.with_sales(merge_winners(m.sales, winners))
+    # Every replaced or deleted sale is stored under one of these years, so the
+    # filter reaches the scan and other years are neither read nor merged.
+    in_years = m.sales.where(F.col("fiscal_year").isin(years))
+    corrected = m.with_sales(merge_winners(in_years, winners))
     written = _write_years(net_sales(corrected, years), table)
     emptied = [y for y in years if y not in written]
     if emptied:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from grossnet.functions.fiscal import fiscal_year
 from grossnet.sources.model import SCHEMAS
 
+#: Folder in the stamped table with the counts of the run; Spark skips it when it reads the table.
+REPORT = "_report"
 SALES_COLUMNS = SCHEMAS["fact_sales_monthly"].fieldNames()
 
 
@@ -20,7 +22,8 @@ def write_stamped_sales(sales: DataFrame, out: str) -> dict[str, int]:
     """Write stamped sales to ``out`` partitioned by fiscal year.
 
     Returns how many rows were written and how many stored years were null or
-    changed, observed during the write.
+    changed, observed during the write. The same counts are stored beside the
+    data, see ``read_stamp_report``.
     """
     obs = Observation("stamp_fiscal_year")
     derived = fiscal_year("date")
@@ -39,7 +42,15 @@ def write_stamped_sales(sales: DataFrame, out: str) -> dict[str, int]:
         .partitionBy("fiscal_year")
         .parquet(out)
     )
-    return {k: int(v or 0) for k, v in obs.get.items()}
+    counts = {k: int(v or 0) for k, v in obs.get.items()}
+    report = sales.sparkSession.createDataFrame([counts], "rows long, null_years long, changed_years long")
+    report.write.mode("overwrite").parquet(f"{out}/{REPORT}")
+    return counts
+
+
+def read_stamp_report(spark: SparkSession, out: str) -> DataFrame:
+    """The stored counts of the run that wrote ``out``: rows, null_years, changed_years."""
+    return spark.read.parquet(f"{out}/{REPORT}")
 
 
 def read_stamped_sales(spark: SparkSession, out: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grossnet.functions.fiscal import last_complete_year
 from grossnet.operators import (
     activity,
     approximate,
@@ -46,11 +47,31 @@ NAME_PATTERN = "%mart%"
 MARKET_FILTER = "india"
 TOP_N = 5
 
+#: Session setting with the folder of the stored net-sales table.
+NET_SALES_TABLE = "spark.grossnet.netSalesTable"
+
 
 def _w(spark: SparkSession, base: str, year: int | None = None) -> DataFrame:
     return waterfall.waterfall(load_model(spark, base), year)
 
 
+SAMPLE_REPORT_CALLS = """
+SELECT 'get_monthly_gross_sales_for_customer' AS report, date_format(date, 'yyyy-MM-dd') AS item,
+       CAST(total_gross_price AS DECIMAL(28,2)) AS value
+FROM get_monthly_gross_sales_for_customer('70100001')
+UNION ALL
+SELECT 'get_market_badge', badge, CAST(total_qty AS DECIMAL(28,2)) FROM get_market_badge('India', 2021)
+UNION ALL
+SELECT 'get_top_n_market', market, CAST(net_sales_mln AS DECIMAL(28,2)) FROM get_top_n_market(2021, 5)
+UNION ALL
+SELECT 'get_top_n_customer_by_sales', customer, CAST(net_sales_mln AS DECIMAL(28,2))
+FROM get_top_n_customer_by_sales('India', 2021, 5)
+UNION ALL
+SELECT 'get_top_n_product_by_sales', product, CAST(net_sales_mln AS DECIMAL(28,2))
+FROM get_top_n_product_by_sales('India', 2021, 3)
+"""
+
+
 # Lookups and raw-sales reports
 
 
@@ -186,7 +207,7 @@ def region_yoy_growth(spark: SparkSession, base: str) -> DataFrame:
 
 def customer_churn_risk(spark: SparkSession, base: str) -> DataFrame:
     m = load_model(spark, base)
-    latest = m.sales.select(F.max("fiscal_year")).first()[0]
+    latest = m.sales.select(last_complete_year()).first()[0]
     if latest is None:
         return growth.customer_churn_risk(waterfall.waterfall(m, []), 0)
     years = [latest - 2, latest - 1, latest]
@@ -315,7 +336,10 @@ def customer_value_segments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forecast_market_net_sales(spark: SparkSession, base: str) -> DataFrame:
-    return forecast.forecast_market_net_sales(_w(spark, base))
+    m = load_model(spark, base)
+    latest = m.sales.select(last_complete_year()).first()[0]
+    w = waterfall.waterfall(m)
+    return forecast.forecast_market_net_sales(w.where(F.col("fiscal_year") <= F.lit(latest)))
 
 
 # Jobs that write tables into a fresh folder under the session's checkpoint directory
@@ -332,8 +356,9 @@ def stamp_fiscal_year(spark: SparkSession, base: str) -> DataFrame:
 
 
 def net_sales(spark: SparkSession, base: str) -> DataFrame:
-    table = fresh_folder(spark, "net_sales")
-    net_sales_table.write_net_sales(spark, load_model(spark, base), table)
+    # A job that names its table resumes it after a stop; each finished year is kept.
+    table = spark.conf.get(NET_SALES_TABLE, None) or fresh_folder(spark, "net_sales")
+    net_sales_table.write_net_sales(spark, load_model(spark, base), table, years_per_job=1)
     return net_sales_table.read_net_sales(spark, table)
 
 
@@ -362,6 +387,12 @@ def register_sql_views(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def sql_callable_reports(spark: SparkSession, base: str) -> DataFrame:
+    """One sample call of each report function, as rows of report, item and value."""
+    sql_views.register_sql_views(spark, load_model(spark, base))
+    return spark.sql(SAMPLE_REPORT_CALLS)
+
+
 def finance_report_pack(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_folder(spark, "finance_report_pack")
     return report_pack.finance_report_pack(spark, load_model(spark, base), FISCAL_YEAR, out)
@@ -370,26 +401,25 @@ def finance_report_pack(spark: SparkSession, base: str) -> DataFrame:
 # Streams over the corrections feed
 
 
-# The feed is the one corrections file in the table folder.
-FEED_FILE = "sales_restatements.parquet"
+def _feed(base: str) -> str:
+    """The corrections feed as a glob, which a stream can read both as one file and as a folder of files."""
+    return f"{base}/sales_restatements.parque[t]"
 
 
 def stream_sales_restatements(spark: SparkSession, base: str) -> DataFrame:
     state = fresh_folder(spark, "stream_sales_restatements")
-    streams.run_restatement_stream(spark, base, state, pattern=FEED_FILE)
+    streams.run_restatement_stream(spark, _feed(base), state)
     return streams.corrected_sales(spark, load_model(spark, base).sales, state)
 
 
 def restatement_volume_by_week(spark: SparkSession, base: str) -> DataFrame:
     state = fresh_folder(spark, "restatement_volume_by_week")
-    streams.run_weekly_volume_stream(spark, base, state, pattern=FEED_FILE)
+    streams.run_weekly_volume_stream(spark, _feed(base), state)
     return streams.read_weekly_volume(spark, state)
 
 
 def stream_corrected_units_by_market(spark: SparkSession, base: str) -> DataFrame:
     m = load_model(spark, base)
     state = fresh_folder(spark, "stream_corrected_units_by_market")
-    streams.run_corrected_units_stream(
-        spark, m.sales, m.customers, base, state, pattern=FEED_FILE
-    )
+    streams.run_corrected_units_stream(spark, m.sales, m.customers, _feed(base), state)
     return streams.read_corrected_units(spark, state)

@@ -15,8 +15,12 @@ lateness are therefore accepted and no watermark is needed.
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+from operator import or_
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from grossnet.functions.fiscal import month_start
@@ -34,21 +38,19 @@ SALES_COLUMNS = SCHEMAS["fact_sales_monthly"].fieldNames()
 WINNERS = "winners"
 QUARANTINE = "quarantine"
 CHECKPOINT = "checkpoint"
+UNITS_READY = "units_ready"
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_feed(
-    spark: SparkSession, feed: str, files_per_batch: int | None = None, pattern: str | None = None
+    spark: SparkSession, feed: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The corrections files in folder ``feed`` as a stream with the declared schema.
-
-    ``pattern`` restricts the stream to file names matching a glob, for a
-    folder that also holds other tables.
-    """
+    """The corrections files in folder ``feed`` (or a glob of files and folders) as a stream."""
     reader = spark.readStream.schema(SCHEMAS["sales_restatements"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(feed)
 
 
@@ -96,7 +98,6 @@ def run_restatement_stream(
     state: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    pattern: str | None = None,
 ):
     """Apply the feed under ``feed`` to the winner log under ``state``.
 
@@ -104,7 +105,7 @@ def run_restatement_stream(
     otherwise it keeps running and the caller owns the returned query.
     """
     writer = (
-        read_feed(spark, feed, files_per_batch, pattern)
+        read_feed(spark, feed, files_per_batch)
         .writeStream.foreachBatch(_log_batch(state))
         .option("checkpointLocation", f"{state}/{CHECKPOINT}")
     )
@@ -143,7 +144,7 @@ def weekly_volume(changes: DataFrame) -> DataFrame:
 
     Works on a batch or a streaming frame. On a stream the de-duplication by
     ``change_id`` keeps every id in the state store (no watermark, since no
-    change may be dropped for lateness).
+    change may be dropped for lateness), so the store should be one on disk.
     """
     op = op_norm("op")
     upsert = (op == "U") & F.col("sold_quantity").isNotNull()
@@ -167,22 +168,29 @@ def run_weekly_volume_stream(
     feed: str,
     state: str,
     files_per_batch: int | None = None,
-    pattern: str | None = None,
 ) -> None:
-    """Maintain ``<state>/weekly`` from the feed; late changes update their week's row."""
+    """Maintain ``<state>/weekly`` from the feed; late changes update their week's row.
+
+    The ids seen so far are kept in RocksDB on disk, not in executor memory.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state}/weekly")
 
-    query = (
-        weekly_volume(read_feed(spark, feed, files_per_batch, pattern))
-        .writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", f"{state}/{CHECKPOINT}")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    try:
+        query = (
+            weekly_volume(read_feed(spark, feed, files_per_batch))
+            .writeStream.outputMode("complete")
+            .foreachBatch(write)
+            .option("checkpointLocation", f"{state}/{CHECKPOINT}")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def read_weekly_volume(spark: SparkSession, state: str) -> DataFrame:
@@ -202,6 +210,12 @@ def units_by_market_month(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def in_months(months: list[date]) -> Column:
+    """``date`` is in one of the months, given by their first days, as ranges that reach the Parquet scan."""
+    day = F.col("date")
+    return reduce(or_, [(day >= F.lit(m)) & (day < F.add_months(F.lit(m), 1)) for m in months])
+
+
 def run_corrected_units_stream(
     spark: SparkSession,
     sales: DataFrame,
@@ -209,21 +223,23 @@ def run_corrected_units_stream(
     feed: str,
     state: str,
     files_per_batch: int | None = None,
-    pattern: str | None = None,
 ) -> None:
     """Keep ``<state>/units`` (partitioned by month) current with the feed.
 
-    The first run writes the table from the uncorrected sales. Each micro-batch
-    then logs its winners and recomputes only the months its changes touch,
-    from the sales and the whole winner log, replacing those month partitions.
+    The first run writes the table from the uncorrected sales and then a
+    marker; without the marker a later run writes it again, so a stop while it
+    was written leaves no gap. Each micro-batch logs its winners and recomputes
+    only the months its changes touch, from the sales of these months and the
+    whole winner log. A month left without sales is emptied.
     """
     units = f"{state}/units"
     try:
-        spark.read.parquet(units)
+        spark.read.parquet(f"{state}/{UNITS_READY}")
     except AnalysisException:
         units_by_market_month(sales.dropDuplicates(SALE_KEY), customers).write.mode(
             "overwrite"
         ).partitionBy("month").parquet(units)
+        spark.range(1).write.mode("overwrite").parquet(f"{state}/{UNITS_READY}")
 
     log = _log_batch(state)
 
@@ -235,18 +251,22 @@ def run_corrected_units_stream(
         ]
         if not months:
             return
-        in_months = month_start("date").isin(months)
-        touched = corrected_sales(spark, sales.where(in_months), state).where(in_months)
+        touched = corrected_sales(spark, sales.where(in_months(months)), state)
+        obs = Observation()
         (
-            units_by_market_month(touched, customers)
+            units_by_market_month(touched.where(in_months(months)), customers)
+            .observe(obs, F.collect_set("month").alias("months"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month")
             .parquet(units)
         )
+        empty = spark.createDataFrame([], "market string, sold_quantity long")
+        for month in set(months) - set(obs.get["months"] or []):
+            empty.write.mode("overwrite").parquet(f"{units}/month={month}")
 
     query = (
-        read_feed(spark, feed, files_per_batch, pattern)
+        read_feed(spark, feed, files_per_batch)
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{state}/{CHECKPOINT}")
         .trigger(availableNow=True)
