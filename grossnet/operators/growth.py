@@ -20,18 +20,14 @@ def yoy_growth(w: DataFrame, key: str) -> DataFrame:
         millions(F.sum("net_sales")).alias("net_sales_mln")
     )
     prev = F.lag("net_sales_mln").over(Window.partitionBy(key).orderBy("fiscal_year"))
-    return (
-        yearly.withColumn("prev_year_sales", prev)
-        .withColumn(
-            "yoy_growth_pct", growth_percent(F.col("net_sales_mln"), F.col("prev_year_sales"))
-        )
-        .orderBy(F.asc_nulls_first(key), "fiscal_year")
+    return yearly.withColumn("prev_year_sales", prev).withColumn(
+        "yoy_growth_pct", growth_percent(F.col("net_sales_mln"), F.col("prev_year_sales"))
     )
 
 
 def market_yoy_growth(w: DataFrame) -> DataFrame:
-    """Growth of each market's net millions over its previous available year."""
-    return yoy_growth(w, "market")
+    """Growth of each market's net millions over its previous available year, in order of market and year."""
+    return yoy_growth(w, "market").orderBy(F.asc_nulls_first("market"), "fiscal_year")
 
 
 def customer_yoy_growth(w: DataFrame) -> DataFrame:

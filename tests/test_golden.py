@@ -84,9 +84,8 @@ def test_customer_sales_all_years(m):
 
 def test_product_sales_report_uses_derived_year(m):
     rows = reports.product_sales_report(m, 1, 2021).collect()
-    assert [r.gross_price_total for r in rows] == [D("30.02"), D("4000000.00")] or sorted(
-        r.gross_price_total for r in rows
-    ) == [D("30.02"), D("4000000.00")]
+    assert [r.date for r in rows] == sorted(r.date for r in rows)
+    assert sorted(r.gross_price_total for r in rows) == [D("30.02"), D("4000000.00")]
 
 
 def test_monthly_gross_sales_rounds_once(m):
@@ -176,14 +175,25 @@ def test_top_products_per_division(w):
 
 
 def test_market_yoy_growth(w):
-    rows = {(r.market, r.fiscal_year): (r.net_sales_mln, r.prev_year_sales, r.yoy_growth_pct) for r in growth.market_yoy_growth(w).collect()}
+    found = growth.market_yoy_growth(w).collect()
+    rows = {(r.market, r.fiscal_year): (r.net_sales_mln, r.prev_year_sales, r.yoy_growth_pct) for r in found}
     assert len(rows) == 7
+    order = [(r.market or "", r.fiscal_year) for r in found]
+    assert order == sorted(order)
     assert rows[("India", 2021)] == (D("4.29"), D("0.72"), D("495.83"))
     assert rows[("France", 2021)] == (D("0.00"), D("0.00"), None)
     others = [v for k, v in rows.items() if k not in {("India", 2021), ("France", 2021)}]
     assert all(prev is None and g is None for _, prev, g in others)
 
 
+def test_customers_that_fell_two_years_running(spark):
+    years = {1: (900, 600, 300), 2: (900, 600, 600), 3: (300, 600, 900), 4: (None, 600, 300)}
+    rows = [(c, f"name {c}", "India", 2019 + k, D(v)) for c, vs in years.items() for k, v in enumerate(vs) if v]
+    w = spark.createDataFrame(rows, "customer_code long, customer string, market string, fiscal_year int, net_sales decimal(18,2)")
+    [r] = growth.customer_churn_risk(w, 2021).collect()
+    assert (r.customer_code, r.customer, r.decline, r.decline_pct) == (1, "name 1", D("600.00"), D("66.67"))
+
+
 def test_sql_views_equal_dataframes(spark, m, w):
     register_sql_views(spark, m)
     by_sql = spark.sql("SELECT * FROM net_sales").collect()

@@ -155,7 +155,7 @@ def test_load_sales_model_fails_on_missing_column(spark):
     spark.createDataFrame([(1, "A")], "customer_code long, customer string").write.parquet(
         f"{folder}/dim_customer.parquet"
     )
-    with pytest.raises(Exception):
+    with pytest.raises(ValueError, match="market"):
         loading.load_sales_model(spark, folder, fresh("missing-out"))
 
 
