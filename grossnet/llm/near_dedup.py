@@ -12,7 +12,7 @@ texts are not compared all with all but with the member that shares most buckets
 with others, which is the least changed of a group of edited copies, and in
 small buckets also with a random one that differs from band to band. Texts in large
 buckets are then sorted by their bands, and neighbours that are not yet in one
-class are compared; this is repeated until it finds no further link.
+class are compared.
 """
 
 from __future__ import annotations
@@ -251,11 +251,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     crowded = saved(members.filter(F.col("n") > LARGE).select("node").distinct().join(nodes.select("node", "bands", "sketch"), "node"))
     found = links(_likely(_candidates(members), nodes, similarity))
     roots = saved(connected(found))
-    while not crowded.isEmpty():
+    if not crowded.isEmpty():
         classed = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         new = links(_neighbours(classed, similarity))
-        if new.isEmpty():
-            break
         found = found.union(new)
         roots = saved(connected(new.union(roots.select("root", "node"))))
     degree = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
