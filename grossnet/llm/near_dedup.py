@@ -196,38 +196,28 @@ def _likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """The sorted 32-bit hashes of each text's shingles, as bytes."""
+    """32-bit hashes of each text's shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in slices(batch.column(1)):
                 doc, hashes, _, _ = shingles(texts)
-                limits = np.searchsorted(doc, np.arange(len(texts) + 1))
-                short = (hashes >> np.uint64(16)).astype("<u4")  # stays sorted
-                found = [short[a:b].tobytes() for a, b in zip(limits, limits[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(texts)), pa.array(found, pa.binary())], names=["node", "shingles"])
+                limits = pa.array(np.searchsorted(doc, np.arange(len(texts) + 1)), pa.int32())
+                found = pa.ListArray.from_arrays(limits, pa.array((hashes >> np.uint64(16)).astype(np.uint32).view(np.int32)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(texts)), found], names=["node", "shingles"])
 
-    return docs.mapInArrow(run, "node long, shingles binary")
+    return docs.mapInArrow(run, "node long, shingles array<int>")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose sets of shingles have at least this Jaccard similarity."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(s.as_buffer(), dtype="<u4") for s in (left, right))
-                small, large = min(len(x), len(y)), max(len(x), len(y))
-                common = 0
-                if small >= similarity * large:
-                    both = np.sort(np.concatenate([x, y]))
-                    common = int((both[1:] == both[:-1]).sum())
-                keep.append(common >= similarity * (len(x) + len(y) - common))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    """The pairs whose sets of shingles have at least this Jaccard similarity.
 
+    Sets are compared row by row in Spark, so very long texts never gather in one batch.
+    """
     both = pairs.join(sets.selectExpr("node AS a", "shingles AS of_a"), "a").join(sets.selectExpr("node AS b", "shingles AS of_b"), "b")
-    return both.select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long")
+    small, large = F.least(F.size("of_a"), F.size("of_b")), F.greatest(F.size("of_a"), F.size("of_b"))
+    common = F.when(small >= similarity * large, F.size(F.array_intersect("of_a", "of_b")))
+    return both.select("a", "b", common.alias("common"), (small + large).alias("total")).filter(F.col("common") >= similarity * (F.col("total") - F.col("common"))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
