@@ -10,7 +10,6 @@ out with all that it covers. The best candidates of the blocks are then merged.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
