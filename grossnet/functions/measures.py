@@ -61,6 +61,13 @@ def growth_percent(current: Column, previous: Column, scale: int = 2) -> Column:
     return percent(current - previous, previous, scale)
 
 
+def prorated(amount: Column, part: Column, whole: Column) -> Column:
+    """``round(amount * part / whole, 2)``, exact, for a money amount and whole numbers ``part`` and ``whole`` above 0."""
+    cents, a, b = ((c * f).cast("decimal(38,0)") for c, f in ((amount, 100), (part, 1), (whole, 1)))
+    rounded = F.call_function("div", F.abs(cents) * a * F.lit(2) + b, b * F.lit(2))
+    return ((rounded * F.signum(cents).cast("long")).cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(TOTAL)
+
+
 def check_top_n(n: int) -> int:
     """Validate a top-N argument: 0 gives no rows, a negative count is an error."""
     if n is None or int(n) != n or n < 0:

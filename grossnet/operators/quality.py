@@ -134,6 +134,32 @@ def quantity_outliers(m: SalesModel, factor: int = 100) -> DataFrame:
     )
 
 
+def deduction_outliers(m: SalesModel, factor: int | Decimal = 3) -> DataFrame:
+    """Sales whose summed post-invoice rate is more than ``factor`` times the customer's usual rate.
+
+    The usual rate is the exact median over the customer's sales of the fiscal year of the date. Rates have
+    four decimal places, so a customer's rates are few distinct values, and the median is taken from their
+    counts: these are combined before the shuffle and stay small for the largest customer.
+    """
+    rate = (F.col("discounts_pct") + F.col("other_deductions_pct")).cast("decimal(6,4)")
+    sales = (
+        m.post_deductions.dropDuplicates(SALE_KEY)
+        .join(m.sales.select(*SALE_KEY).hint("merge"), SALE_KEY, "left_semi")
+        .select(*SALE_KEY, fiscal_year("date").alias("fiscal_year"), rate.alias("post_invoice_discounts"))
+        .where(F.col("post_invoice_discounts").isNotNull())
+    )
+    # The median of whole ten-thousandths is a whole or a half; twice that is a whole number.
+    twice = F.percentile((F.col("post_invoice_discounts") * 10_000).cast("int"), F.lit(0.5)) * 2
+    usual = sales.groupBy("customer_code", "fiscal_year").agg(
+        (twice.cast("int") * F.lit(Decimal("0.00005"))).cast("decimal(7,5)").alias("usual_rate")
+    )
+    return (
+        sales.join(usual, ["customer_code", "fiscal_year"])
+        .where(F.col("post_invoice_discounts") > F.col("usual_rate") * F.lit(factor))
+        .select("date", "customer_code", "product_code", "fiscal_year", "post_invoice_discounts", "usual_rate")
+    )
+
+
 def sales_key_conflicts(m: SalesModel) -> DataFrame:
     """Sale keys delivered with more than one distinct version of the row."""
     return (

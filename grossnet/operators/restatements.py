@@ -99,6 +99,27 @@ def apply_sales_restatements(sales: DataFrame, changes: DataFrame) -> DataFrame:
     return merge_winners(sales, winning_changes(changes))
 
 
+def sales_versions(sales: DataFrame, changes: DataFrame) -> DataFrame:
+    """Sales before and after their corrections, in one table: ``reported`` and ``restated`` tell where a row counts.
+
+    A sale that no valid change touches is one row that counts in both. A corrected sale has a row for each.
+    """
+    w = winning_changes(changes).select(
+        *SALE_KEY, F.col("op_norm").alias("__op"), F.col("sold_quantity").alias("__qty")
+    )
+    known = sales.dropDuplicates(SALE_KEY).withColumn("__known", F.lit(True))
+    version = lambda quantity, year, reported, restated: F.struct(
+        F.col(quantity).alias("sold_quantity"),
+        year.alias("fiscal_year"),
+        F.coalesce(reported, F.lit(False)).alias("reported"),
+        F.coalesce(restated, F.lit(False)).alias("restated"),
+    )
+    old = version("sold_quantity", F.col("fiscal_year"), F.col("__known"), F.col("__op").isNull())
+    new = version("__qty", fiscal_year("date"), F.lit(False), F.col("__op") == UPSERT)
+    both = known.join(w, SALE_KEY, "full_outer").select(*SALE_KEY, F.explode(F.array(old, new)).alias("v"))
+    return both.select(*SALE_KEY, "v.*").where("reported OR restated")
+
+
 def invalid_changes(changes: DataFrame) -> DataFrame:
     """Distinct invalid changes with the reason they were rejected, for quarantine."""
     return classify_changes(changes).where(F.col("invalid_reason").isNotNull())

@@ -18,6 +18,8 @@ from grossnet.operators import (
     approximate,
     forecast,
     growth,
+    impact,
+    invoices,
     quality,
     rankings,
     rates,
@@ -36,7 +38,8 @@ from grossnet.plans import (
     stamping,
 )
 from grossnet.plans.storage import fresh_folder, shared_root
-from grossnet.sources.model import load_model, load_restatements
+from grossnet.sources.model import load_model, load_restatements, load_table
+from grossnet.streaming import invoices as invoice_stream
 from grossnet.streaming import restatements as streams
 
 FISCAL_YEAR = 2021
@@ -277,6 +280,10 @@ def quantity_outliers(spark: SparkSession, base: str) -> DataFrame:
     return quality.quantity_outliers(load_model(spark, base))
 
 
+def deduction_outliers(spark: SparkSession, base: str) -> DataFrame:
+    return quality.deduction_outliers(load_model(spark, base))
+
+
 def sales_key_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return quality.sales_key_conflicts(load_model(spark, base))
 
@@ -301,6 +308,46 @@ def discount_change_by_customer(spark: SparkSession, base: str) -> DataFrame:
     return rates.discount_change_by_customer(load_model(spark, base))
 
 
+# Invoices
+
+
+def net_sales_by_invoice(spark: SparkSession, base: str) -> DataFrame:
+    tables = [load_table(spark, base, n) for n in ("fact_invoices", "fact_exchange_rates")]
+    return invoices.net_sales_by_invoice(load_model(spark, base), *tables)
+
+
+def reconcile_invoices_with_sales(spark: SparkSession, base: str) -> DataFrame:
+    sales, billed = (load_table(spark, base, n) for n in ("fact_sales_monthly", "fact_invoices"))
+    return invoices.reconcile_invoices_with_sales(sales, billed)
+
+
+def products_invoiced_together(spark: SparkSession, base: str) -> DataFrame:
+    shared_root(spark)
+    billed, products = (load_table(spark, base, n) for n in ("fact_invoices", "dim_product"))
+    return invoices.products_invoiced_together(billed, products)
+
+
+def stream_invoices_to_monthly_sales(spark: SparkSession, base: str) -> DataFrame:
+    state = fresh_folder(spark, "stream_invoices_to_monthly_sales")
+    invoice_stream.run_invoice_stream(spark, _feed(base, "fact_invoices"), state)
+    return invoice_stream.read_invoiced_sales(spark, state)
+
+
+# What moved net sales
+
+
+def net_sales_by_market_at_sale(spark: SparkSession, base: str) -> DataFrame:
+    return impact.net_sales_by_market_at_sale(_w(spark, base), load_table(spark, base, "dim_customer_history"))
+
+
+def net_sales_bridge(spark: SparkSession, base: str) -> DataFrame:
+    return impact.net_sales_bridge(_w(spark, base))
+
+
+def restatement_impact_on_net_sales(spark: SparkSession, base: str) -> DataFrame:
+    return impact.restatement_impact_on_net_sales(load_model(spark, base), load_restatements(spark, base))
+
+
 # Corrections feed
 
 
@@ -401,9 +448,9 @@ def finance_report_pack(spark: SparkSession, base: str) -> DataFrame:
 # Streams over the corrections feed
 
 
-def _feed(base: str) -> str:
-    """The corrections feed as a glob, which a stream can read both as one file and as a folder of files."""
-    return f"{base}/sales_restatements.parque[t]"
+def _feed(base: str, name: str = "sales_restatements") -> str:
+    """A feed as a glob, which a stream can read both as one file and as a folder of files."""
+    return f"{base}/{name}.parque[t]"
 
 
 def stream_sales_restatements(spark: SparkSession, base: str) -> DataFrame:

@@ -680,3 +680,167 @@ STAMP_FISCAL_YEAR_SQL = f"""
 SELECT date, product_code, customer_code, sold_quantity, {_fy('date')} AS fiscal_year
 FROM fact_sales_monthly
 """
+
+_ONCE = ", ".join(
+    f"{t} AS (SELECT DISTINCT * FROM main.{t})"
+    for t in (
+        "dim_customer",
+        "dim_product",
+        "fact_sales_monthly",
+        "fact_gross_price",
+        "fact_pre_invoice_deductions",
+        "fact_post_invoice_deductions",
+        "fact_invoices",
+    )
+)
+
+NET_SALES_BY_INVOICE_SQL = f"""
+WITH {_ONCE},
+lines AS (
+  SELECT invoice_id, customer_code, CAST(date_trunc('month', invoice_date) AS DATE) AS date,
+         {_fy('invoice_date')} AS fiscal_year, unnest(lines) AS line
+  FROM fact_invoices
+),
+sold AS (
+  SELECT invoice_id, customer_code, date, fiscal_year, line.product_code AS product_code, line.quantity AS sold_quantity
+  FROM lines WHERE line IS NOT NULL
+),
+{WATERFALL_CTE.replace("SELECT s.date", "SELECT s.invoice_id, s.date").replace("FROM fact_sales_monthly s", "FROM sold s")},
+sums AS (
+  SELECT invoice_id, count(*) AS net_lines, sum(total_gross_price) AS gross_sales, sum(net_sales) AS net_sales
+  FROM w WHERE net_sales IS NOT NULL GROUP BY invoice_id
+)
+SELECT i.invoice_id, i.invoice_date, i.customer_code, upper(trim(i.currency)) AS currency,
+       len(list_filter(i.lines, lambda x: x IS NOT NULL)) AS lines, coalesce(s.net_lines, 0) AS net_lines,
+       CAST(s.gross_sales AS DECIMAL(28,2)) AS gross_sales, CAST(s.net_sales AS DECIMAL(28,2)) AS net_sales,
+       CAST(round(CAST(s.net_sales AS DECIMAL(19,2)) * (
+         SELECT max_by(r.units_per_base, r.valid_from) FROM fact_exchange_rates r
+         WHERE r.currency = upper(trim(i.currency)) AND r.valid_from <= i.invoice_date
+       ), 2) AS DECIMAL(28,2)) AS net_sales_local
+FROM fact_invoices i LEFT JOIN sums s ON s.invoice_id = i.invoice_id
+"""
+
+_INVOICED_LINES = """
+SELECT invoice_id, customer_code, month, line.product_code AS product_code, line.quantity AS quantity
+FROM (
+  SELECT invoice_id, customer_code, CAST(date_trunc('month', invoice_date) AS DATE) AS month, unnest(lines) AS line
+  FROM (SELECT DISTINCT * FROM fact_invoices)
+)
+WHERE line.product_code IS NOT NULL
+"""
+
+RECONCILE_INVOICES_WITH_SALES_SQL = f"""
+WITH s AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month, customer_code, product_code, sum(sold_quantity) AS units
+  FROM (SELECT DISTINCT * FROM fact_sales_monthly) GROUP BY ALL
+),
+i AS (SELECT month, customer_code, product_code, sum(quantity) AS units FROM ({_INVOICED_LINES}) GROUP BY ALL),
+d AS (
+  SELECT month, customer_code, product_code, coalesce(s.units, 0) AS sales_units, coalesce(i.units, 0) AS invoiced_units
+  FROM s FULL JOIN i USING (month, customer_code, product_code)
+)
+SELECT *, invoiced_units - sales_units AS difference FROM d
+WHERE invoiced_units <> sales_units AND month IN (SELECT date_trunc('month', invoice_date) FROM fact_invoices)
+"""
+
+STREAM_INVOICES_TO_MONTHLY_SALES_SQL = f"""
+SELECT month AS date, product_code, customer_code, sum(quantity) AS sold_quantity, {_fy('month')} AS fiscal_year
+FROM ({_INVOICED_LINES}) GROUP BY ALL
+"""
+
+PRODUCTS_INVOICED_TOGETHER_SQL = f"""
+WITH held AS (
+  SELECT DISTINCT l.invoice_id, p.product
+  FROM ({_INVOICED_LINES}) l JOIN dim_product p ON p.product_code = l.product_code WHERE l.quantity > 0
+),
+t AS (SELECT count(DISTINCT invoice_id) AS n FROM held),
+names AS (SELECT product, count(*) AS n FROM held GROUP BY product),
+pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS invoices
+  FROM held a JOIN held b ON a.invoice_id = b.invoice_id AND a.product < b.product GROUP BY ALL
+)
+SELECT product_a, product_b, invoices, CAST(invoices * t.n AS DOUBLE) / CAST(a.n * b.n AS DOUBLE) AS lift
+FROM pairs, t, names a, names b
+WHERE a.product = product_a AND b.product = product_b AND invoices * 1000 >= 5 * t.n
+"""
+
+NET_SALES_BY_MARKET_AT_SALE_SQL = f"""
+WITH {WATERFALL_CTE},
+h AS (SELECT DISTINCT * FROM dim_customer_history)
+SELECT w.fiscal_year, h.market, h.region, CAST(sum(w.net_sales) AS DECIMAL(28,2)) AS net_sales
+FROM w LEFT JOIN h ON h.customer_code = w.customer_code AND h.valid_from = (
+  SELECT max(valid_from) FROM dim_customer_history x WHERE x.customer_code = w.customer_code AND x.valid_from <= w.date
+)
+GROUP BY ALL
+"""
+
+RESTATEMENT_IMPACT_ON_NET_SALES_SQL = f"""
+WITH {_ONCE},
+corrected AS ({CORRECTED_SALES_SQL}),
+reported AS (
+  WITH {WATERFALL_CTE} SELECT fiscal_year, market, sum(net_sales) AS n FROM w GROUP BY ALL
+),
+restated AS (
+  WITH {WATERFALL_CTE.replace("FROM fact_sales_monthly s", "FROM corrected s")}
+  SELECT fiscal_year, market, sum(net_sales) AS n FROM w GROUP BY ALL
+),
+both_sides AS (
+  SELECT fiscal_year, market, n AS a, 0 AS b FROM reported UNION ALL SELECT fiscal_year, market, 0, n FROM restated
+)
+SELECT fiscal_year, market, CAST(coalesce(sum(a), 0) AS DECIMAL(28,2)) AS reported_net_sales,
+       CAST(coalesce(sum(b), 0) AS DECIMAL(28,2)) AS restated_net_sales,
+       CAST(coalesce(sum(b), 0) - coalesce(sum(a), 0) AS DECIMAL(28,2)) AS change
+FROM both_sides GROUP BY fiscal_year, market
+"""
+
+
+def _share(amount: str, part: str, whole: str) -> str:
+    cents, a, b = (f"CAST({x} AS HUGEINT)" for x in (f"{amount} * 100", part, whole))
+    return f"CAST(sign({amount}) * ((abs({cents}) * {a} * 2 + {b}) // (2 * {b})) AS DECIMAL(28,0)) * 0.01"
+
+
+NET_SALES_BRIDGE_SQL = f"""
+WITH {WATERFALL_CTE},
+y AS (
+  SELECT market, product_code, fiscal_year, sum(sold_quantity) AS q, sum(total_gross_price) AS g, sum(net_sales) AS n
+  FROM w WHERE net_sales IS NOT NULL GROUP BY ALL
+),
+pairs AS (
+  SELECT coalesce(c.market, p.market) AS market, coalesce(c.fiscal_year, p.fiscal_year + 1) AS fiscal_year,
+         p.q AS q0, c.q AS q1, p.g AS g0, c.g AS g1, p.n AS n0, c.n AS n1,
+         coalesce(p.q > 0 AND c.q > 0 AND p.g > 0 AND c.g > 0, false) AS goes_on
+  FROM y c FULL JOIN y p ON c.market IS NOT DISTINCT FROM p.market AND c.product_code = p.product_code
+       AND c.fiscal_year = p.fiscal_year + 1
+),
+scaled AS (
+  SELECT *, CASE WHEN goes_on THEN {_share('n0', 'q1', 'q0')} END AS a,
+         CASE WHEN goes_on THEN {_share('n0', 'g1 * 100', 'g0 * 100')} END AS b
+  FROM pairs
+)
+SELECT market, fiscal_year, CAST(sum(n0) AS DECIMAL(28,2)) AS prev_net_sales,
+       CAST(coalesce(sum(a - n0), 0) AS DECIMAL(28,2)) AS volume_effect,
+       CAST(coalesce(sum(b - a), 0) AS DECIMAL(28,2)) AS price_effect,
+       CAST(coalesce(sum(n1 - b), 0) AS DECIMAL(28,2)) AS deduction_effect,
+       CAST(coalesce(sum(coalesce(n1, 0) - coalesce(n0, 0)) FILTER (NOT goes_on), 0) AS DECIMAL(28,2)) AS range_effect,
+       CAST(sum(n1) AS DECIMAL(28,2)) AS net_sales
+FROM scaled GROUP BY market, fiscal_year HAVING count(n0) > 0 AND count(n1) > 0
+"""
+
+DEDUCTION_OUTLIERS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT d.date, d.customer_code, d.product_code, {_fy('d.date')} AS fiscal_year,
+         CAST(d.discounts_pct + d.other_deductions_pct AS DECIMAL(6,4)) AS rate
+  FROM fact_post_invoice_deductions d
+  JOIN fact_sales_monthly s
+    ON s.date = d.date AND s.customer_code = d.customer_code AND s.product_code = d.product_code
+  WHERE d.discounts_pct + d.other_deductions_pct IS NOT NULL
+),
+u AS (
+  SELECT customer_code, fiscal_year,
+         CAST(CAST(round(2 * median(CAST(rate * 10000 AS INTEGER))) AS INTEGER) * 0.00005 AS DECIMAL(7,5)) AS usual_rate
+  FROM r GROUP BY ALL
+)
+SELECT r.date, r.customer_code, r.product_code, r.fiscal_year, r.rate AS post_invoice_discounts, u.usual_rate
+FROM r JOIN u ON u.customer_code = r.customer_code AND u.fiscal_year = r.fiscal_year
+WHERE r.rate > 3 * u.usual_rate
+"""

@@ -82,6 +82,41 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("source_file", T.StringType()),
         ]
     ),
+    "dim_customer_history": T.StructType(
+        [
+            T.StructField("customer_code", T.LongType()),
+            T.StructField("valid_from", T.DateType()),
+            T.StructField("channel", T.StringType()),
+            T.StructField("market", T.StringType()),
+            T.StructField("region", T.StringType()),
+        ]
+    ),
+    "fact_invoices": T.StructType(
+        [
+            T.StructField("invoice_id", T.LongType()),
+            T.StructField("invoice_date", T.DateType()),
+            T.StructField("customer_code", T.LongType()),
+            T.StructField("currency", T.StringType()),
+            T.StructField(
+                "lines",
+                T.ArrayType(
+                    T.StructType(
+                        [
+                            T.StructField("product_code", T.StringType()),
+                            T.StructField("quantity", T.LongType()),
+                        ]
+                    )
+                ),
+            ),
+        ]
+    ),
+    "fact_exchange_rates": T.StructType(
+        [
+            T.StructField("currency", T.StringType()),
+            T.StructField("valid_from", T.DateType()),
+            T.StructField("units_per_base", T.DecimalType(18, 6)),
+        ]
+    ),
 }
 
 # Key columns of each table; a key identifies a row once exact repeats are removed.
@@ -150,6 +185,10 @@ class SalesModel:
         """The same model over another monthly sales table (for example corrected sales)."""
         return replace(self, sales=sales)
 
+    def without_repeats(self) -> "SalesModel":
+        """The same model with every row once. Rows with an equal key are copies, so the key tells them."""
+        return model_from_tables({n: t.dropDuplicates(list(KEYS[n])) for n, t in self.tables().items()})
+
     def tables(self) -> dict[str, DataFrame]:
         """The six tables under their table names."""
         return {
@@ -187,7 +226,11 @@ def load_catalog_model(spark: SparkSession, database: str | None = None) -> Sale
     )
 
 
+def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read the table ``name`` stored as ``<base>/<name>.parquet``."""
+    return read_table(spark, table_path(base, name), name)
+
+
 def load_restatements(spark: SparkSession, base: str) -> DataFrame:
     """Read the corrections feed stored as ``<base>/sales_restatements.parquet``."""
-    name = "sales_restatements"
-    return read_table(spark, table_path(base, name), name)
+    return load_table(spark, base, "sales_restatements")

@@ -32,6 +32,7 @@ from grossnet.operators.restatements import (
     winning_changes,
 )
 from grossnet.sources.model import SCHEMAS
+from grossnet.streaming.state import state_on_disk
 
 SALES_COLUMNS = SCHEMAS["fact_sales_monthly"].fieldNames()
 
@@ -40,9 +41,6 @@ QUARANTINE = "quarantine"
 CHECKPOINT = "checkpoint"
 UNITS_READY = "units_ready"
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def read_feed(
     spark: SparkSession, feed: str, files_per_batch: int | None = None
@@ -173,13 +171,11 @@ def run_weekly_volume_stream(
 
     The ids seen so far are kept in RocksDB on disk, not in executor memory.
     """
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state}/weekly")
 
-    try:
+    with state_on_disk(spark):
         query = (
             weekly_volume(read_feed(spark, feed, files_per_batch))
             .writeStream.outputMode("complete")
@@ -189,8 +185,6 @@ def run_weekly_volume_stream(
             .start()
         )
         query.awaitTermination()
-    finally:
-        spark.conf.set(STATE_STORE, before)
 
 
 def read_weekly_volume(spark: SparkSession, state: str) -> DataFrame:

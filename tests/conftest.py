@@ -20,6 +20,9 @@ MODEL_TABLES = (
     "fact_pre_invoice_deductions",
     "fact_post_invoice_deductions",
     "sales_restatements",
+    "dim_customer_history",
+    "fact_invoices",
+    "fact_exchange_rates",
 )
 
 
