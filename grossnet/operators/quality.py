@@ -37,28 +37,20 @@ def _flag(keys: DataFrame, name: str) -> DataFrame:
 def dropped_sales(m: SalesModel) -> DataFrame:
     """Every sales row without a waterfall row, with the first failing match as ``reason``.
 
-    Each check is a left join to the distinct keys of one table. The small
-    tables come first; the post-invoice check, a join of two facts, runs last.
+    Each check is a left join to distinct keys. The post-invoice check joins on the whole sale key, which spreads
+    a hot customer. The other keys are stored first, since Spark splits a skewed join only if nothing is
+    aggregated between its shuffle and the join; the session needs a checkpoint directory. A customer
+    matters only where there is a rate, so the customers' flags come with the rates.
     """
-    s = m.sales
+    customers = _flag(m.customers.select("customer_code"), "__customer")
+    rates = _flag(m.pre_deductions.select("customer_code", "fiscal_year"), "__pre")
+    prices = _flag(m.prices.select("product_code", "fiscal_year"), "__price")
+    products = _flag(m.products.select("product_code"), "__product")
     checked = (
-        s.join(_flag(m.products.select("product_code"), "__product"), "product_code", "left")
-        .join(
-            _flag(m.prices.select("product_code", "fiscal_year"), "__price"),
-            ["product_code", "fiscal_year"],
-            "left",
-        )
-        .join(
-            _flag(m.pre_deductions.select("customer_code", "fiscal_year"), "__pre"),
-            ["customer_code", "fiscal_year"],
-            "left",
-        )
-        .join(_flag(m.customers.select("customer_code"), "__customer"), "customer_code", "left")
-        .join(
-            _flag(m.post_deductions.select("customer_code", "product_code", "date"), "__post"),
-            ["customer_code", "product_code", "date"],
-            "left",
-        )
+        m.sales.join(_flag(m.post_deductions.select(*SALE_KEY), "__post"), SALE_KEY, "left")
+        .join(rates.join(customers, "customer_code", "left").checkpoint(), ["customer_code", "fiscal_year"], "left")
+        .join(prices.checkpoint(), ["product_code", "fiscal_year"], "left")
+        .join(products.checkpoint(), "product_code", "left")
     )
     reason = (
         F.when(F.col("__product").isNull(), F.lit(DROP_REASONS[0]))

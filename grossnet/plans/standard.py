@@ -265,6 +265,7 @@ def effective_deduction_by_customer(spark: SparkSession, base: str) -> DataFrame
 
 
 def dropped_sales(spark: SparkSession, base: str) -> DataFrame:
+    shared_root(spark)
     return quality.dropped_sales(load_model(spark, base))
 
 
