@@ -8,11 +8,11 @@ A shingle stops sending once its next arrival is later than all registers.
 
 Bands of registers find candidates, which are verified on their full sets of
 shingles. Equal texts are reduced to one beforehand. Within a band's bucket,
-texts are not compared all with all but with the member that shares most buckets
-with others, which is the least changed of a group of edited copies, and in
-small buckets also with a random one that differs from band to band. Texts in large
-buckets are then sorted by their bands, and neighbours that are not yet in one
-class are compared.
+texts are first compared with the member that shares most buckets with others,
+which is the least changed of a group of edited copies, and in small buckets also
+with a random one that differs from band to band. That joins most of a group.
+Then all members of a bucket that are still in different classes are compared,
+block by block, so every pair that shares a bucket is either in one class or was compared.
 """
 
 from __future__ import annotations
@@ -33,10 +33,11 @@ BANDS = 24
 ROWS = 4
 REGISTERS = BANDS * ROWS
 SIMILARITY = 0.8
-#: Texts in buckets with more members than this are also compared with their neighbours, in blocks of so many.
+#: In buckets with at most so many members, the first comparison also takes a random member.
 LARGE = 16
-BLOCK = 1_000
-PARTNERS = 2
+#: Texts in each side of a block comparison; a text counts once more for every ``LONG`` shingles.
+BLOCK = 500
+LONG = 4_000
 #: Candidates whose registers agree less often by this much than their similarity asks for are not looked up.
 TOLERANCE = 0.18
 _DOC_BITS = np.uint64(48)
@@ -106,12 +107,13 @@ def _bands(signature: np.ndarray) -> np.ndarray:
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """doc_id, node (hash of the words, null if there are none), bands and 16 bits of each register of each text."""
+    """Of each text: doc_id, node (hash of the words, null if there are none), bands, 16 bits of each register, number of shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in slices(batch.column(1)):
                 doc, hashes, weights, whole = shingles(texts)
+                sizes = np.bincount(doc, minlength=len(texts))
                 used, doc = np.unique(doc, return_inverse=True)
                 registers = signatures(doc, hashes, weights, len(used))
                 bands, sketches = _bands(registers), np.full(len(texts), None)
@@ -124,11 +126,12 @@ def _signed(docs: DataFrame) -> DataFrame:
                     pa.array(whole.view(np.int64), mask=counts == 0),
                     pa.ListArray.from_arrays(limits, pa.array(bands.ravel().view(np.int64))),
                     pa.array(sketches, pa.binary()),
+                    pa.array(sizes),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "node", "bands", "sketch"])
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "node", "bands", "sketch", "size"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, node long, bands array<long>, sketch binary")
+    return rows.mapInArrow(run, "doc_id long, node long, bands array<long>, sketch binary, size long")
 
 
 def _candidates(members: DataFrame) -> DataFrame:
@@ -145,41 +148,65 @@ def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def _neighbours(crowded: DataFrame, similarity: float) -> DataFrame:
-    """Pairs a < b of similar texts from different classes, from large buckets.
+def _blocks(members: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Members of buckets that hold several classes, dealt to blocks: band, i, j, node, root, inner, row.
 
-    Texts are sorted by a band and those that follow it, and each block of a sorted partition is compared with itself
-    and the one before on the registers. Each text gives out its few most similar partners. Range partitions
-    divide the largest buckets, and blocks bound the memory.
+    Members outside the bucket's largest class (``inner`` is false) are the rows of a grid, and all members its columns.
+    Each cell (i, j) is a block; together the blocks hold every pair of members from different classes.
     """
+    weight = (1 + F.col("size") / LONG).alias("weight")
+    classed = members.filter("n > 2").join(roots, "node", "left").join(nodes.select("node", weight), "node")
+    classed = saved(classed.select("band", "node", F.coalesce("root", "node").alias("root"), "weight"))
+    classes = classed.groupBy("band", "root").agg(F.sum("weight").alias("weight"))
+    largest = F.max(F.struct("weight", "root"))
+    buckets = classes.groupBy("band").agg(F.count("*").alias("classes"), F.sum("weight").alias("all"), largest.alias("largest")).filter("classes > 1")
+    parts = lambda weight: F.ceil(weight / BLOCK).cast("int")
+    buckets = buckets.select("band", F.col("largest.root").alias("main"), parts(F.col("all") - F.col("largest.weight")).alias("rows"), parts(F.col("all")).alias("columns"))
+    placed = classed.join(buckets, "band").withColumn("inner", F.col("root") == F.col("main")).withColumn("at", F.xxhash64("node"))
+    numbers = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    across = F.transform(numbers("columns"), lambda j: F.struct(F.pmod("at", "rows").cast("int").alias("i"), j.alias("j"), F.lit(True).alias("row")))
+    down = F.transform(numbers("rows"), lambda i: F.struct(i.alias("i"), F.pmod("at", "columns").cast("int").alias("j"), F.lit(False).alias("row")))
+    cells = F.explode(F.when(F.col("inner"), down).otherwise(F.concat(across, down))).alias("cell")
+    return placed.select("band", "node", "root", "inner", cells).select("band", "cell.*", "node", "root", "inner")
+
+
+def _block_links(block: pa.Table, similarity: float) -> pa.Table:
+    """Links a, b that join all classes of a block which similar texts connect.
+
+    Each row is compared with all columns of other classes whose registers agree often enough, on the full sets of
+    shingles. A pair is left to the first bucket that it shares.
+    """
+    block = block.sort_by([("node", "ascending"), ("row", "ascending")]).combine_chunks()
+    get = lambda name: np.asarray(block.column(name).combine_chunks())
+    node, inner, is_row, band = get("node"), get("inner"), get("row"), get("band")[0]
+    sketches = np.frombuffer(b"".join(block.column("sketch").to_pylist()), "<u2").reshape(-1, REGISTERS)
+    bands = np.asarray(block.column("bands").combine_chunks().flatten()).reshape(-1, BANDS)
+    lists = block.column("shingles").combine_chunks()
+    sizes = np.asarray(lists.value_lengths()).astype(np.int64)
+    ends = np.cumsum(sizes)
+    flat = np.asarray(lists.flatten()).view(np.uint32)
+    label = np.unique(get("root"), return_inverse=True)[1]
+    columns = np.flatnonzero(~is_row)
     least = (similarity - TOLERANCE / 2) * REGISTERS
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK):
-                part = batch.slice(at, BLOCK)
-                band, node, root = (np.asarray(part.column(k)) for k in range(3))
-                here = band, node, root, np.frombuffer(b"".join(part.column(3).to_pylist()), "<u2").reshape(-1, REGISTERS)
-                both = here if last is None else tuple(map(np.concatenate, zip(last, here)))
-                able = (band[:, None] == both[0]) & (root[:, None] != both[2])
-                rows, others = np.nonzero(able)
-                agree = np.zeros(able.shape, np.int16)
-                for i in range(0, len(rows), 100_000):
-                    x, y = rows[i : i + 100_000], others[i : i + 100_000]
-                    agree[x, y] = (here[3][x] == both[3][y]).sum(axis=1)
-                best = np.argsort(-agree, axis=1, kind="stable")[:, :PARTNERS]
-                x = np.repeat(np.arange(len(node)), best.shape[1])
-                keep = agree[x, best.ravel()] >= least
-                one, other = node[x][keep], both[1][best.ravel()][keep]
-                yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(other)], names=["one", "other"])
-                last = here
-
-    rows = crowded.select("node", "root", "sketch", F.posexplode("bands").alias("i", "band"), "bands")
-    follow = F.array(*[F.element_at("bands", ((F.col("i") + k) % BANDS + 1).cast("int")) for k in (1, 2, 3)])
-    placed = rows.select("band", "node", "root", "sketch", follow.alias("follow")).repartitionByRange("band", "follow", "node")
-    ends = placed.sortWithinPartitions("band", "follow", "node").drop("follow").mapInArrow(run, "one long, other long")
-    return _ordered(ends, "one", "other")
+    found: list[tuple[int, int]] = []
+    for x in np.flatnonzero(is_row):
+        # Two rows meet in two cells; the one with the smaller node compares them.
+        y = columns[(label[columns] != label[x]) & (inner[columns] | (node[columns] > node[x]))]
+        y = y[(sketches[y] == sketches[x]).sum(axis=1) >= least]
+        y = y[np.minimum(sizes[y], sizes[x]) >= similarity * np.maximum(sizes[y], sizes[x])]
+        y = y[bands[x][(bands[y] == bands[x]).argmax(axis=1)] == band]
+        if not len(y):
+            continue
+        own = flat[ends[x] - sizes[x] : ends[x]]
+        others = np.concatenate([flat[ends[k] - sizes[k] : ends[k]] for k in y])
+        same = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
+        common = np.add.reduceat(same.astype(np.int64), np.cumsum(sizes[y]) - sizes[y])
+        y = y[common >= similarity * (sizes[y] + sizes[x] - common)]
+        joined, first = np.unique(label[y], return_index=True)
+        found += [(min(node[x], node[k]), max(node[x], node[k])) for k in y[first]]
+        label[np.isin(label, joined)] = label[x]
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def _likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
@@ -227,23 +254,24 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     or equal texts connects them. A null text, or one without words, is alone in its class. Rows that repeat are in one class.
     """
     signed = saved(_signed(docs))
-    one = F.min(F.struct("doc_id", "bands", "sketch")).alias("one")
+    one = F.min(F.struct("doc_id", "bands", "sketch", "size")).alias("one")
     nodes = saved(signed.filter("node IS NOT NULL").groupBy("node").agg(one).select("node", "one.*"))
 
-    def links(pairs: DataFrame) -> DataFrame:
-        pairs = saved(pairs)
-        needed = small_side(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "doc_id"))
+    def sets(wanted: DataFrame) -> DataFrame:
+        needed = small_side(wanted.distinct().join(nodes, "node").select("node", "doc_id"))
         texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")).join(needed, "doc_id")
-        return saved(_verified(pairs, saved(_sets(texts.select("node", "text")).dropDuplicates(["node"])), similarity))
+        return saved(_sets(texts.select("node", "text")).dropDuplicates(["node"]))
 
     rows = nodes.select("node", F.explode("bands").alias("band"))
     members = saved(rows.join(rows.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band"))
-    crowded = saved(members.filter(F.col("n") > LARGE).select("node").distinct().join(nodes.select("node", "bands", "sketch"), "node"))
-    found = links(_likely(_candidates(members), nodes, similarity))
+    pairs = saved(_likely(_candidates(members), nodes, similarity))
+    found = saved(_verified(pairs, sets(pairs.select(F.explode(F.array("a", "b")).alias("node"))), similarity))
     roots = saved(connected(found))
-    if not crowded.isEmpty():
-        classed = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        new = links(_neighbours(classed, similarity))
+    blocks = saved(_blocks(members, roots, nodes))
+    if not blocks.isEmpty():
+        full = nodes.select("node", "bands", "sketch").join(sets(blocks.select("node")), "node")
+        compare = lambda block: _block_links(block, similarity)
+        new = saved(blocks.join(full, "node").groupBy("band", "i", "j").applyInArrow(compare, "a long, b long"))
         found = found.union(new)
         roots = saved(connected(new.union(roots.select("root", "node"))))
     degree = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
