@@ -1,9 +1,9 @@
-"""Near-duplicate texts by ProbMinHash over weighted word shingles.
+"""Near-duplicate texts by ProbMinHash over sets of word shingles.
 
-A text's shingles are its runs of five words, weighted by how often they
-occur. Every shingle sends out random arrivals at a rate equal to its weight,
-each to a random register; a register keeps the earliest arrival. Two texts
-agree in a register with the probability Jaccard similarity of their shingles.
+A text's shingles are its distinct runs of five words, all of weight 1, so a passage
+that one copy repeats does not hide it. Every shingle sends out random arrivals at the
+same rate, each to a random register; a register keeps the earliest arrival. Two texts
+agree in a register with the Jaccard similarity of their sets of shingles.
 A shingle stops sending once its next arrival is later than all registers.
 
 Bands of registers find candidates, which are verified on their full sets of
@@ -48,8 +48,8 @@ def _u64(value: int) -> np.uint64:
     return np.uint64(value & (1 << 64) - 1)
 
 
-def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text: number of the text, 48-bit hash, count; and a hash of each text's words.
+def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of each text: number of the text, 48-bit hash; and a hash of each text's words.
 
     Letters A to Z count as lower case. A text of one to four words is one shingle; one without words has none.
     """
@@ -57,7 +57,7 @@ def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     hashes = span_hashes(LOWER[texts.data], words.starts, words.ends)
     n = words.counts
     if not len(hashes):
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.zeros(len(texts), np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.zeros(len(texts), np.uint64)
     place = np.arange(len(hashes)) - words.first[words.doc]
     sums = np.concatenate([[0], np.cumsum(mix(hashes + mix(place.astype(np.uint64))), dtype=np.uint64)]).astype(np.uint64)
     whole = mix(sums[words.first[1:]] - sums[words.first[:-1]] + n.astype(np.uint64))
@@ -68,22 +68,21 @@ def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
         at = begins + k
         own = hashes[np.minimum(at, len(hashes) - 1)]
         found = mix(found * np.uint64(31) + np.where(at < last, own, np.uint64(k)))
-    keys = np.sort((doc.astype(np.uint64) << _DOC_BITS) | (found & _HASH))
-    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return (keys[new] >> _DOC_BITS).astype(np.int64), keys[new] & _HASH, np.diff(np.append(new, len(keys))), whole
+    keys = np.unique((doc.astype(np.uint64) << _DOC_BITS) | (found & _HASH))
+    return (keys >> _DOC_BITS).astype(np.int64), keys & _HASH, whole
 
 
-def signatures(docs: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+def signatures(docs: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
     """For each of ``n`` texts, the shingle that arrived first in each register."""
     first = np.full(n * REGISTERS, np.inf)
     winner = np.zeros(n * REGISTERS, np.uint64)
-    rate, time = weights.astype(np.float64), np.zeros(len(hashes))
+    time = np.zeros(len(hashes))
     turn = 0
     while len(hashes):
         turns = min(64, max(1, 40_000 // len(hashes)))
         salt = mix(np.arange(turn + 1, turn + turns + 1, dtype=np.uint64) * _u64(0xD1342543DE82EF95))
         random = mix(hashes[:, None] + salt)
-        wait = -np.log(((random >> np.uint64(12)).astype(np.float64) + 0.5) / 2.0**52) / rate[:, None]
+        wait = -np.log(((random >> np.uint64(12)).astype(np.float64) + 0.5) / 2.0**52)
         wait[:, 0] += time
         times = np.cumsum(wait, axis=1)
         where = docs[:, None] * REGISTERS + (mix(random) % np.uint64(REGISTERS)).astype(np.int64)
@@ -92,7 +91,7 @@ def signatures(docs: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: int
         winner[where[won]] = np.broadcast_to(hashes[:, None], where.shape)[won]
         time = times[:, -1]
         active = time < first.reshape(n, REGISTERS).max(axis=1)[docs]
-        docs, hashes, rate, time = docs[active], hashes[active], rate[active], time[active]
+        docs, hashes, time = docs[active], hashes[active], time[active]
         turn += turns
     return winner.reshape(n, REGISTERS)
 
@@ -112,10 +111,10 @@ def _signed(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in slices(batch.column(1)):
-                doc, hashes, weights, whole = shingles(texts)
+                doc, hashes, whole = shingles(texts)
                 sizes = np.bincount(doc, minlength=len(texts))
                 used, doc = np.unique(doc, return_inverse=True)
-                registers = signatures(doc, hashes, weights, len(used))
+                registers = signatures(doc, hashes, len(used))
                 bands, sketches = _bands(registers), np.full(len(texts), None)
                 sketches[used] = [r.tobytes() for r in registers.astype("<u2")]
                 counts = np.zeros(len(texts), np.int32)
@@ -228,7 +227,7 @@ def _sets(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in slices(batch.column(1)):
-                doc, hashes, _, _ = shingles(texts)
+                doc, hashes, _ = shingles(texts)
                 limits = pa.array(np.searchsorted(doc, np.arange(len(texts) + 1)), pa.int32())
                 found = pa.ListArray.from_arrays(limits, pa.array((hashes >> np.uint64(16)).astype(np.uint32).view(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(texts)), found], names=["node", "shingles"])
