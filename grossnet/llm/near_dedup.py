@@ -59,7 +59,7 @@ def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if not len(hashes):
         return np.empty(0, np.int64), np.empty(0, np.uint64), np.zeros(len(texts), np.uint64)
     place = np.arange(len(hashes)) - words.first[words.doc]
-    sums = np.concatenate([[0], np.cumsum(mix(hashes + mix(place.astype(np.uint64))), dtype=np.uint64)]).astype(np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + mix(place.astype(np.uint64))), dtype=np.uint64)])
     whole = mix(sums[words.first[1:]] - sums[words.first[:-1]] + n.astype(np.uint64))
     begins = np.flatnonzero(place < np.maximum(n - WORDS + 1, 1)[words.doc])
     doc, last = words.doc[begins], words.first[1:][words.doc[begins]]
@@ -222,15 +222,15 @@ def _likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """32-bit hashes of each text's shingles."""
+    """The node of each ``text``, and 32-bit hashes of its shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in slices(batch.column(1)):
-                doc, hashes, _ = shingles(texts)
+            for row, texts in slices(batch.column(0)):
+                doc, hashes, whole = shingles(texts)
                 limits = pa.array(np.searchsorted(doc, np.arange(len(texts) + 1)), pa.int32())
                 found = pa.ListArray.from_arrays(limits, pa.array((hashes >> np.uint64(16)).astype(np.uint32).view(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(texts)), found], names=["node", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(whole.view(np.int64)), found], names=["node", "shingles"])
 
     return docs.mapInArrow(run, "node long, shingles array<int>")
 
@@ -253,13 +253,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     or equal texts connects them. A null text, or one without words, is alone in its class. Rows that repeat are in one class.
     """
     signed = saved(_signed(docs))
-    one = F.min(F.struct("doc_id", "bands", "sketch", "size")).alias("one")
-    nodes = saved(signed.filter("node IS NOT NULL").groupBy("node").agg(one).select("node", "one.*"))
+    one = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "bands", "sketch", "size")).alias("one")
+    nodes = saved(signed.filter("node IS NOT NULL").groupBy("node").agg(one).select("node", "one.*").drop("nameless"))
 
     def sets(wanted: DataFrame) -> DataFrame:
         needed = small_side(wanted.distinct().join(nodes, "node").select("node", "doc_id"))
-        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")).join(needed, "doc_id")
-        return saved(_sets(texts.select("node", "text")).dropDuplicates(["node"]))
+        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
+        # Ids only narrow the search: different texts may share one, and a text may have none.
+        likely = texts.join(needed, "doc_id", "left_semi").union(texts.filter("doc_id IS NULL"))
+        return saved(_sets(likely.select("text")).join(needed, "node", "left_semi").dropDuplicates(["node"]))
 
     rows = nodes.select("node", F.explode("bands").alias("band"))
     members = saved(rows.join(rows.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band"))
