@@ -26,8 +26,8 @@ from grossnet.llm.storage import saved
 ORDER = 4
 #: n-grams the models keep, over all languages together: the most frequent ones.
 MAX_GRAMS = 400_000
-#: Labelled texts that set the limits for rejection.
-CALIBRATION_TEXTS = 4_000
+#: Medians and quantiles of a language's texts are off by at most one in so many ranks.
+RANKS = 10_000
 #: Characters of text handled at once.
 SLICE_CHARS = 1 << 19
 #: Beyond so many characters, a longer text no longer makes its cross-entropy more certain.
@@ -226,22 +226,6 @@ def _interpolate(langs: list[str], parts: list[tuple[np.ndarray, np.ndarray]]) -
     return models
 
 
-def calibrate(models: Models, own: np.ndarray, lowest: np.ndarray, letters: np.ndarray, passing: float = 0.999, margin: float = 2.5) -> None:
-    """Set how high a cross-entropy each language accepts.
-
-    Takes labelled texts by the number of their language, their cross-entropy in it and their letters. The limit is
-    ``margin`` times what ``passing`` of a language's texts stay below, so that texts of a learned language are kept.
-    """
-    models.usual = np.zeros(len(models.langs))
-    models.limits = np.full(len(models.langs), np.inf)
-    for k in range(len(models.langs)):
-        mine = (own == k) & (letters > 0)
-        if mine.any():
-            models.usual[k] = np.median(lowest[mine])
-            over = models.excess(lowest[mine], own[mine], letters[mine])
-            models.limits[k] = margin * max(np.quantile(over, passing), 1.0)
-
-
 def _own_entropies(labelled: DataFrame, models: Models) -> DataFrame:
     """Of each labelled text the number of its language, its cross-entropy in it and its letters."""
     shared = labelled.sparkSession.sparkContext.broadcast(models)
@@ -261,17 +245,30 @@ def _own_entropies(labelled: DataFrame, models: Models) -> DataFrame:
     return labelled.select("lang", "text").mapInArrow(run, "own long, entropy double, letters long")
 
 
-def train(labelled: DataFrame, max_grams: int = MAX_GRAMS, calibration_texts: int = CALIBRATION_TEXTS) -> Models:
+def calibrate(models: Models, labelled: DataFrame, passing: float = 0.999, margin: float = 2.5) -> None:
+    """Set how high a cross-entropy each language accepts, from all its labelled texts.
+
+    The limit is ``margin`` times what ``passing`` of a language's texts stay below, so that texts of a learned
+    language are kept.
+    """
+    scored = saved(_own_entropies(labelled, models).filter("letters > 0"))
+    models.usual = np.zeros(len(models.langs))
+    models.limits = np.full(len(models.langs), np.inf)
+    usual = scored.groupBy("own").agg(F.percentile_approx("entropy", 0.5, RANKS).alias("usual"))
+    over = (F.col("entropy") - F.col("usual")) * F.sqrt(F.least("letters", F.lit(CERTAIN)))
+    limits = scored.join(F.broadcast(usual), "own").groupBy("own", "usual").agg(F.percentile_approx(over, passing, RANKS).alias("over"))
+    for row in limits.collect():
+        models.usual[row.own] = row.usual
+        models.limits[row.own] = margin * max(row.over, 1.0)
+
+
+def train(labelled: DataFrame, max_grams: int = MAX_GRAMS) -> Models:
     """Learn from the ``text`` and ``lang`` of ``labelled``.
 
-    Every labelled text is counted. Limits for rejection come from about ``calibration_texts`` of them, chosen by hash.
+    Every labelled text is counted, and every one helps to set its language's limit for rejection.
     """
     models = fit(saved(count_grams(labelled)), max_grams)
-    rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
-    share = calibration_texts / max(1, rows.select("lang").count())
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    found = _own_entropies(chosen, models).toArrow()
-    calibrate(models, *(np.asarray(found.column(c).combine_chunks()) for c in ("own", "entropy", "letters")))
+    calibrate(models, labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna())
     return models
 
 
