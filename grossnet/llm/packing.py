@@ -12,6 +12,7 @@ a row never holds more than ``capacity`` texts.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 from grossnet.llm.storage import saved
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+#: Beside the ranks: the tokenizer's description, which lists the strings that are one token wherever they occur.
+ADDED_FILE = "byte_bpe_50k.json"
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Items that one task packs, and how many partitions a round merges into one.
@@ -45,7 +48,9 @@ def _encoder(path: str):
 
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(os.path.dirname(path), ADDED_FILE), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_ids(text: str, path: str) -> np.ndarray:
@@ -55,9 +60,9 @@ def token_ids(text: str, path: str) -> np.ndarray:
         found = _PART.search(text, at + PART_CHARS)
         if not found:
             break
-        parts.append(encoder.encode_to_numpy(text[at : found.end()], disallowed_special=()))
+        parts.append(encoder.encode_to_numpy(text[at : found.end()], allowed_special="all"))
         at = found.end()
-    parts.append(encoder.encode_to_numpy(text[at:] if at else text, disallowed_special=()))
+    parts.append(encoder.encode_to_numpy(text[at:] if at else text, allowed_special="all"))
     return np.concatenate(parts) if len(parts) > 1 else parts[0]
 
 
