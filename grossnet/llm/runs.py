@@ -1,7 +1,7 @@
 """Each operator over a folder of tables with its production settings.
 
 Every function takes a session and the folder that holds documents.parquet,
-labels.parquet, pages.parquet and embeddings.parquet. Tokenizer files are taken
+labels.parquet, pages.parquet, embeddings.parquet and benchmark.parquet. Tokenizer files are taken
 from the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from grossnet.llm import (
     exact_search,
+    fill_in_middle,
     html_extraction,
     language_id,
+    lexical_search,
     license_scan,
     mixing,
     near_dedup,
@@ -23,6 +25,7 @@ from grossnet.llm import (
     quality_classifier,
     quality_rules,
     secret_scan,
+    vector_dedup,
 )
 
 
@@ -88,3 +91,21 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Every secret in the documents."""
     return secret_scan.scan_secrets(_table(spark, base, "documents"))
+
+
+def cut_texts(spark: SparkSession, base: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests of its new form and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, base, "documents"))
+    rebuilt = fill_in_middle.restored(F.col("output"), F.col("form"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The links and the component of every embedding among near-duplicates."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, base, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return lexical_search.ranked_documents(_table(spark, base, "documents"), _table(spark, base, "benchmark"))

@@ -91,9 +91,10 @@ class Texts:
         first[-1] = len(starts)
         return Spans(starts, ends, np.repeat(np.arange(len(self)), np.diff(first)), first)
 
-    def words(self) -> Spans:
+    def words(self, between: np.ndarray = SPACE) -> Spans:
+        """Runs of bytes other than those ``between`` words."""
         inside = np.zeros(len(self.data) + 1, dtype=bool)
-        inside[:-1] = ~SPACE[self.data]
+        inside[:-1] = ~between[self.data]
         before = np.zeros_like(inside)
         before[1:] = inside[:-1]
         limits = np.zeros_like(inside)
