@@ -8,9 +8,10 @@ bucket a vector also goes into those it misses most narrowly. Two vectors
 at the threshold share a bucket of one table with a chance of 0.73, so all but about
 one pair in 40,000 share one of eight.
 
-Equal vectors are reduced to one beforehand. All members of a bucket are compared
-in blocks of bounded size. A pair counts only in the first bucket it shares,
-and a block gives out numbers of links and a spanning forest, never all its pairs.
+Equal vectors are reduced to one beforehand. All members of a bucket are compared:
+small buckets many at a time, large ones in blocks of bounded size. A pair counts only
+in the first bucket it shares, and a block gives out numbers of links and a spanning
+forest, never all its pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ TABLES, HASHES, PROBES = 8, 3, 4
 CORNERS = 3
 #: Vectors in each side of a block comparison.
 BLOCK = 1_000
+#: Buckets of at most so many vectors are compared together, in groups of about so many members.
+SMALL, TOGETHER = 32, 10_000
 #: Rows hashed, and rows of a block compared, at once.
 ROWS_AT_ONCE = 2_000
 
@@ -118,42 +121,59 @@ def _first_shared(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _block_links(block: pa.Table, similarity: float) -> pa.Table:
-    """Of the members of a block: node and n_links (linked vectors); and node and other, links that connect all that is linked.
-
-    Sides i and j of a block differ, or are one and the same if i = j.
-    """
-    block = block.sort_by("node").combine_chunks()
+    """Of the members of a block: node and n_links (linked vectors); and node and other, links that connect all that is linked."""
+    block = block.sort_by([("bucket", "ascending"), ("node", "ascending")]).combine_chunks()
     get = lambda name: np.asarray(block.column(name).combine_chunks())
-    node, part, copies, bucket = get("node"), get("part"), get("copies"), get("bucket")[0]
+    node, copies, bucket = get("node"), get("copies"), get("bucket")
     vectors = _matrix(block.column("v").combine_chunks())
     lists = _matrix(block.column("buckets").combine_chunks()).reshape(len(node), TABLES, PROBES)
-    rows, columns = np.flatnonzero(part == get("i")[0]), np.flatnonzero(part == get("j")[0])
-    within = get("i")[0] == get("j")[0]
-    links, label, forest = np.zeros(len(node), np.int64), np.arange(len(node)), []
-    for at in range(0, len(rows), 200):
-        some = rows[at : at + 200]
-        x, y = np.nonzero(vectors[some] @ vectors[columns].T >= similarity)
-        x, y = some[x], columns[y]
-        if within:
-            x, y = x[y > x], y[y > x]
-        own = np.concatenate([_first_shared(lists[x[k : k + 50_000]], lists[y[k : k + 50_000]]) == bucket for k in range(0, len(x), 50_000)] or [np.empty(0, bool)])
+    links, tree = np.zeros(len(node), np.int64), []
+    if get("i")[0] < 0:
+        pairs = _small_bucket_pairs(bucket, vectors, similarity)
+    else:
+        pairs = _large_bucket_pairs(get("part"), get("i")[0], get("j")[0], vectors, similarity)
+    label = np.arange(len(node))
+    for x, y in pairs:
+        own = np.concatenate([_first_shared(lists[x[k : k + 50_000]], lists[y[k : k + 50_000]]) == bucket[x[k : k + 50_000]] for k in range(0, len(x), 50_000)] or [np.empty(0, bool)])
         x, y = x[own], y[own]
         np.add.at(links, x, copies[y])
         np.add.at(links, y, copies[x])
+        if get("i")[0] < 0:
+            tree.append(np.stack([node[x], node[y]], axis=1))
+            continue
         for row, first, last in zip(*_runs(x)):
             linked = y[first:last]
             labels, place = np.unique(label[linked], return_index=True)
-            new = labels != label[row]
-            if new.any():
-                forest += [(node[row], node[k]) for k in linked[place[new]]]
+            if (new := labels != label[row]).any():
+                tree.append(np.stack([np.full(new.sum(), node[row]), node[linked[place[new]]]], axis=1))
                 label[np.isin(label, labels)] = label[row]
     counted = np.flatnonzero(links)
-    tree = np.array(forest, np.int64).reshape(-1, 2)
-    names, kinds = ["node", "other", "n_links"], pa.int64()
-    numbers = pa.table([pa.array(node[counted]), pa.nulls(len(counted), kinds), pa.array(links[counted])], names=names)
+    tree = np.concatenate([np.empty((0, 2), np.int64), *tree])
+    names = ["node", "other", "n_links"]
+    numbers = pa.table([pa.array(node[counted]), pa.nulls(len(counted), pa.int64()), pa.array(links[counted])], names=names)
     return pa.concat_tables([numbers, pa.table([pa.array(tree[:, 0]), pa.array(tree[:, 1]), pa.array(np.zeros(len(tree), np.int64))], names=names)])
 
 
+def _small_bucket_pairs(bucket: np.ndarray, vectors: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Similar pairs within each of many small buckets, whose members follow each other."""
+    for apart in range(1, SMALL):
+        x = np.flatnonzero(bucket[apart:] == bucket[:-apart])
+        if not len(x):
+            return
+        x = x[np.einsum("ij,ij->i", vectors[x], vectors[x + apart]) >= similarity]
+        yield x, x + apart
+
+
+def _large_bucket_pairs(part: np.ndarray, i: int, j: int, vectors: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Similar pairs between the parts i and j of one bucket, or within one part if they are the same."""
+    rows, columns = np.flatnonzero(part == i), np.flatnonzero(part == j)
+    for at in range(0, len(rows), 200):
+        some = rows[at : at + 200]
+        x, y = np.nonzero(vectors[some] @ vectors[columns].T >= similarity)
+        x, y = some[x], columns[y]
+        yield (x[y > x], y[y > x]) if i == j else (x, y)
+
+
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each run of equal values: the value, its first place, and the place after its last."""
     first = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.empty(0, np.int64)
@@ -161,14 +181,19 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _blocks(hashed: DataFrame) -> DataFrame:
-    """Members of shared buckets, dealt to blocks (bucket, i, j) so that each two of a bucket meet in one."""
-    rows = hashed.select("node", F.explode("buckets").alias("bucket"))
+    """Members of shared buckets, dealt to blocks (``block``, i, j) so that each two of a bucket meet in one.
+
+    A block of small buckets holds whole ones of equal vector length, and its i and j are -1.
+    """
+    rows = hashed.select("node", F.size("v").alias("length"), F.explode("buckets").alias("bucket"))
     shared = saved(rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"))
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = rows.join(shared, "bucket").select("bucket", "node", parts.alias("parts"))
-    members = members.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    members = members.withColumn("k", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    members = members.select("bucket", F.least("part", "k").alias("i"), F.greatest("part", "k").alias("j"), "part", "node")
+    together = 1 + (shared.filter(F.col("n") <= SMALL).agg(F.sum("n")).first()[0] or 0) // TOGETHER
+    parts = F.when(F.col("n") > SMALL, F.ceil(F.col("n") / BLOCK)).otherwise(0).cast("int")
+    members = rows.join(shared, "bucket").select("bucket", "node", "length", parts.alias("parts"))
+    members = members.withColumn("part", F.when(F.col("parts") > 0, F.pmod(F.xxhash64("node"), F.greatest("parts", F.lit(1)))).otherwise(-1).cast("int"))
+    members = members.withColumn("k", F.explode(F.when(F.col("parts") > 0, F.sequence(F.lit(0), F.greatest("parts", F.lit(1)) - 1)).otherwise(F.array(F.lit(-1)))))
+    block = F.when(F.col("parts") > 0, F.col("bucket")).otherwise(F.pmod(F.xxhash64("bucket"), F.lit(together)))
+    members = members.select(block.alias("block"), "length", F.least("part", "k").alias("i"), F.greatest("part", "k").alias("j"), "part", "bucket", "node")
     return members.join(hashed, "node")
 
 
@@ -187,7 +212,7 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -
     nodes = saved(rows.filter("node IS NOT NULL").groupBy("node").agg(F.min("vec_id").alias("least"), F.count("*").alias("copies"), F.first("v").alias("v")))
     hashed = saved(_hashed(nodes))
     compare = lambda block: _block_links(block, similarity)
-    found = saved(_blocks(hashed).groupBy("bucket", "i", "j").applyInArrow(compare, "node long, other long, n_links long"))
+    found = saved(_blocks(hashed).groupBy("block", "length", "i", "j").applyInArrow(compare, "node long, other long, n_links long"))
     roots = connected(found.filter("other IS NOT NULL").select(F.col("node").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     joined = nodes.select("node", "least", "copies").join(links, "node", "left").join(roots, "node", "left")

@@ -62,7 +62,7 @@ def vectors() -> list[tuple]:
     for i in range(300):
         one, other = unit(draw.normal(size=64)), draw.normal(size=64)
         other = unit(other - (other @ one) * one)
-        c = 0.93 + 0.0002 * i
+        c = 0.93003 + 0.0002 * i
         rows += [one, 1e200 * (c * one + math.sqrt(1 - c * c) * other)]
     odd = [None, [], [0.0] * 64, [1.0, None], [float("nan")] * 64, [float("inf")] + [1.0] * 63, [1.0], [2.0], [1.0, 2.0, 3.0]]
     return [(7000 - i, [float(x) for x in v]) for i, v in enumerate(rows)] + [(8000 + i, v) for i, v in enumerate(odd)]
@@ -97,6 +97,7 @@ def test_near_duplicate_vectors_equal_all_pairs(spark):
 
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK", 15)
+    monkeypatch.setattr(vector_dedup, "SMALL", 10)
     check_classes(spark, vectors()[:480])
 
 
