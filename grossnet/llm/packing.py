@@ -37,6 +37,8 @@ FAN_IN = 4
 #: Longer texts are encoded in parts, cut before white space, where no token can span.
 PART_CHARS = 1_000_000
 _PART = re.compile(r"\S(?=\s)")
+#: White space longer than this is left to the slower tokenizer, whose splitting has no limit.
+_LONG_SPACE = re.compile(r"(?<!\s)\s{10000}")
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _MEMBER = "struct<doc_id:long,length:int,ids_crc32:long,offset:int>"
@@ -53,16 +55,29 @@ def _encoder(path: str):
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+@lru_cache(maxsize=2)
+def _slow_encoder(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(os.path.dirname(path), ADDED_FILE))
+
+
+def _encode(text: str, path: str) -> np.ndarray:
+    if _LONG_SPACE.search(text):
+        return np.array(_slow_encoder(path).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+    return _encoder(path).encode_to_numpy(text, allowed_special="all")
+
+
 def token_ids(text: str, path: str) -> np.ndarray:
     """The ids of ``text`` as unsigned 32-bit integers."""
-    encoder, parts, at = _encoder(path), [], 0
+    parts, at = [], 0
     while len(text) - at > PART_CHARS:
         found = _PART.search(text, at + PART_CHARS)
         if not found:
             break
-        parts.append(encoder.encode_to_numpy(text[at : found.end()], allowed_special="all"))
+        parts.append(_encode(text[at : found.end()], path))
         at = found.end()
-    parts.append(encoder.encode_to_numpy(text[at:] if at else text, allowed_special="all"))
+    parts.append(_encode(text[at:] if at else text, path))
     return np.concatenate(parts) if len(parts) > 1 else parts[0]
 
 
