@@ -1,9 +1,9 @@
 """Quality rules: word and repetition limits per text, and lines that many documents of a host repeat.
 
-A normalised line that more than ``MOST_DOCUMENTS`` different texts of one host
-contain is boilerplate. Such lines are taken out, and a document that loses
-more than half its words this way is rejected. Copies of a text count once, so
-a text that is only copied keeps its lines.
+A normalised line is boilerplate of a host if over ``MOST_SHARE`` of the host's
+documents have it, and at least ``LEAST_DOCUMENTS``. Such lines are taken out, and a
+document that loses more than half its words this way is rejected. The limit follows
+the size of each host, so other hosts never change a verdict.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grossnet.llm.storage import saved
+from grossnet.llm.storage import saved, small_side
 from grossnet.llm.word_arrays import LOWER, Texts, mix, slices, span_hashes
 
 WINDOW = 3
-MOST_DOCUMENTS = 20
+MOST_SHARE = 0.2
+LEAST_DOCUMENTS = 10
 LEAST_LEFT = 0.5
 MIN_WORDS = 50
 MOST_REPEATED = 0.5
@@ -76,7 +77,7 @@ def _measure(texts: Texts) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarra
 
 
 def _measured(docs: DataFrame, host: str) -> DataFrame:
-    """Counts of every text, a hash of it, and its lines as hash and number of words."""
+    """Counts of every text, and its lines as hash and number of words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,27 +85,29 @@ def _measured(docs: DataFrame, host: str) -> DataFrame:
                 facts, doc, lines, words = _measure(texts)
                 limits = pa.array(np.searchsorted(doc, np.arange(len(texts) + 1)), pa.int32())
                 found = pa.StructArray.from_arrays([pa.array(lines.view(np.int64)), pa.array(words, pa.int64())], names=["line", "words"])
-                whole = span_hashes(texts.data, texts.offsets[:-1], texts.offsets[1:]).view(np.int64)
-                columns = [c.slice(row, len(texts)) for c in batch.columns[:2]] + [pa.array(whole), pa.ListArray.from_arrays(limits, found)]
-                yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, facts.values())], names=["doc_id", "host", "content", "lines", *_FACTS])
+                columns = [c.slice(row, len(texts)) for c in batch.columns[:2]] + [pa.ListArray.from_arrays(limits, found)]
+                yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, facts.values())], names=["doc_id", "host", "lines", *_FACTS])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col(host).cast("string").alias("host"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, host string, content long, lines array<struct<line:long,words:long>>, " + ", ".join(f"{c} long" for c in _FACTS))
+    return rows.mapInArrow(run, "doc_id long, host string, lines array<struct<line:long,words:long>>, " + ", ".join(f"{c} long" for c in _FACTS))
 
 
-def quality_rules(docs: DataFrame, host: str = "source", most_documents: int = MOST_DOCUMENTS, least_left: float = LEAST_LEFT) -> DataFrame:
+def quality_rules(docs: DataFrame, host: str = "source", most_share: float = MOST_SHARE, least_documents: int = LEAST_DOCUMENTS, least_left: float = LEAST_LEFT) -> DataFrame:
     """One row per document with its counts, base_failed, kept, and boilerplate_words.
 
     A document fails the base rules with fewer than 50 words, or if over half its words are in
     three-word windows that occur again. It is kept if it passes them and at least ``least_left`` of its words
     are not in boilerplate lines. A null or empty text has no words and fails. Documents without a host are
-    one host of their own. Rows that repeat are judged one by one and alike.
+    one host of their own. Rows that repeat are documents of their own, and judged alike. An empty table gives an
+    empty result, and other columns are ignored.
     """
     measured = saved(_measured(docs, host).withColumn("row", F.monotonically_increasing_id()))
-    lines = measured.select("row", "host", "content", F.explode("lines").alias("l")).select("row", "host", "content", "l.line", "l.words")
-    # Distinct texts first, then counts: a line that everyone has is spread over the texts that have it.
-    common = lines.select("host", "line", "content").distinct().groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") > most_documents)
-    common = common.select(F.col("host").alias("of_host"), F.col("line").alias("of_line"))
+    own = F.array_distinct(F.transform("lines", lambda x: x.line))
+    counts = measured.select("host", F.explode(own).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= least_documents)
+    sizes = measured.groupBy(F.col("host").alias("of_host")).agg(F.count("*").alias("documents"))
+    common = counts.join(sizes, F.col("host").eqNullSafe(F.col("of_host"))).filter(F.col("n") > most_share * F.col("documents"))
+    common = small_side(common.select("of_host", F.col("line").alias("of_line")))
+    lines = measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.words")
     same = F.col("host").eqNullSafe(F.col("of_host")) & (F.col("line") == F.col("of_line"))
     lost = lines.join(common, same).groupBy("row").agg(F.sum("words").alias("boilerplate_words"))
     judged = measured.join(lost, "row", "left").withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
