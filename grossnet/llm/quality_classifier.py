@@ -22,8 +22,8 @@ from grossnet.llm.word_arrays import LOWER, Texts, slices, span_hashes
 
 #: Labelled texts that the model is trained on, chosen by hash.
 TRAINING_TEXTS = 6_000
-#: In training, longer texts are cut into chains of so many lines.
-CHAIN = 64
+#: In training, longer texts are cut into chains of so many lines, and at most so many chains, evenly spread, are taken of each.
+CHAIN, CHAINS = 64, 3
 THRESHOLD = 0.7
 #: Texts judged together: chains are followed line by line, so many at once save steps.
 SLICE_BYTES = 4 << 20
@@ -182,21 +182,33 @@ def train(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEX
     """Learn from the texts of ``docs`` that ``labels`` (doc_id, quality: 1 good, 0 bad) marks.
 
     About ``training_texts`` labels, chosen by hash, are joined with their texts; other values of quality don't count.
+    Of a long text only ``CHAINS`` stretches of lines train the model, so what the driver receives does not grow with texts.
+    Null and empty texts only count in the share of good ones. Without labels every text gets the score 0.5. Other
+    columns are ignored.
     """
 
+    def spread(first: int, last: int) -> np.ndarray:
+        """Rows of the lines taken from a text that has the rows [first, last)."""
+        chains = -(-(last - first) // CHAIN)
+        if chains <= CHAINS:
+            return np.arange(first, last)
+        starts = first + np.linspace(0, chains - 1, CHAINS).astype(int) * CHAIN
+        return np.concatenate([np.arange(s, min(s + CHAIN, last)) for s in starts])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in slices(batch.column(0), SLICE_BYTES):
                 doc, length, features = line_features(texts)
                 limits = np.searchsorted(doc, np.arange(len(texts) + 1))
-                cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(limits, limits[1:])], pa.binary())
+                taken = [spread(a, b) for a, b in zip(limits, limits[1:])]
+                cut = lambda values: pa.array([values[rows].tobytes() for rows in taken], pa.binary())
                 columns = [batch.column(1).slice(row, len(texts)), cut(length.astype("<i8")), cut(features.astype("<f4"))]
                 yield pa.RecordBatch.from_arrays(columns, names=["quality", "lengths", "features"])
 
     known = labels.filter("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int"))
     share = training_texts / max(1, known.count())
     chosen = small_side(known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))))
-    texts = docs.join(chosen, "doc_id").select(F.col("text").cast("string"), "quality")
+    texts = docs.select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id").select("text", "quality")
     rows = texts.mapInArrow(run, "quality int, lengths binary, features binary").collect()
     rows.sort()  # so that reruns train alike
     return fit([(np.frombuffer(r.lengths, "<i8"), np.frombuffer(r.features, "<f4").reshape(-1, 3 * OWN_FEATURES), r.quality) for r in rows])
@@ -206,6 +218,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, score (0 to 1, higher is better) and predicted (1 from a score of 0.7) of every text.
 
     Only the text is looked at, and all of it. Null texts and texts without words get the score of an average text.
+    Rows that repeat are scored each, an empty table gives an empty result, and other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
