@@ -1,21 +1,29 @@
 """Main text of web pages: blocks are labelled content or boilerplate by a minimum cut.
 
-A page becomes blocks of text. A linear classifier scores each block from its
-surrounding elements, links and length; the score is the capacity of the
-block's edge to the content or the boilerplate terminal. Edges between blocks
-that follow each other are stronger the closer the blocks are in the document
-tree. The maximum flow between the terminals gives the cut of least cost, so a
-block that says little by itself is labelled like its surroundings.
+A page becomes blocks of text. A logistic regression scores each block from its
+words, sentences and links, its place in the page, and the elements and names
+around it; the score is the capacity of the block's edge to the content or the
+boilerplate terminal. Edges between blocks that follow each other are stronger the
+closer the blocks are in the document tree. The maximum flow between the
+terminals gives the cut of least cost, so a block that says little by itself is
+labelled like its surroundings.
+
+The regression learns from made-up pages, in which every block's label is known.
+No single word in a name decides: an article below "share-price-analysis" stays.
 """
 
 from __future__ import annotations
 
 import html as entities
+import math
+import random
 import re
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,50 +60,77 @@ _COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split
 #: First parts of names that only say what a page has, such as has-sidebar.
 _ABOUT = frozenset("has no with without".split())
 
-#: Weights of the classifier, in units of log odds for content.
-BASE, PER_WORD, MOST_WORDS, LINKS, IN_ARTICLE, IN_BOILERPLATE = 1.0, 0.1, 40, -6.0, 4.0, -10.0
+#: Parts of names that say how an element looks, not what it holds.
+_LOOKS = frozenset("area bar block body bottom box col column container content first full grid group inner item items large last left list main outer row right section side site small the top wrap wrapper".split())
+#: Words of notices, adverts and imprints, which are rare in articles.
+_TELLING = frozenset(
+    "© accept advertisement advertising browser buy cart checkout click consent copyright cookie cookies datenschutz deal deals discount download impressum inbox"
+    " javascript login logout newsletter offer order password policies policy preferences privacy register reserved rights sale save shipping shop sign signup"
+    " sponsored subscribe subscription terms today trial unsubscribe werbung anzeige publicidad publicité".split()
+)
+_WORDS = re.compile(r"[^\W\d_]+|©")
+
 #: Strength of the edge between neighbouring blocks of one parent, and its share where a boilerplate element begins or ends.
 SMOOTHNESS, ACROSS = 1.5, 0.2
+#: Made-up pages that the regression learns from.
+PAGES = 400
 
 
 @dataclass
 class Block:
-    """A run of text without a block element inside: its pieces, its parents and its score's ingredients."""
+    """A run of text without a block element inside: its pieces, its parents and its score's ingredients.
+
+    around: boilerplate elements around the block, and the largest share of boilerplate words in one of their names.
+    """
 
     parents: tuple[int, ...]
+    tag: str
     article: bool
-    boilerplate: int
+    around: tuple[int, float]
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
-    def score(self) -> float:
-        """Log odds for content."""
-        words = min(self.text.count(" ") + 1, MOST_WORDS)
-        links = min(self.linked / max(1, len(self.text)), 1.0)
-        return BASE + PER_WORD * words + LINKS * links + IN_ARTICLE * self.article + IN_BOILERPLATE * self.boilerplate
-
-
-def _is_boilerplate(tag: str, attributes: str) -> bool:
-    if tag in ("html", "body", "main"):
-        return False
-    if tag in _BOILERPLATE_TAGS:
-        return True
-    if not attributes:
-        return False
-    words = _COMMENT_WORDS if tag == "article" else _BOILERPLATE_WORDS
+    def features(self, place: float) -> list[float]:
+        """What the regression looks at; ``place`` runs from 0, the page's first block, to 1."""
+        words = _WORDS.findall(self.text.lower())
+        n = max(1, len(words))
+        tags, share = self.around
+        return [
+            1.0,
+            math.log1p(min(len(words), 60)),
+            float(self.text[-1] in ".!?:\"”»"),
+            min(self.linked / max(1, len(self.text)), 1.0),
+            (telling := min(1.0, 5 * sum(w in _TELLING for w in words) / n)),
+            telling * self.article,
+            float(self.article),
+            float(tags > 0),
+            share,
+            float(share == 1),
+            float(self.tag in ("p", "blockquote", "pre")),
+            float(self.tag in ("h1", "h2", "h3", "h4", "h5", "h6")),
+            place,
+        ]
+
+
+def _name_share(tag: str, attributes: str) -> float:
+    """The largest share of boilerplate words among the telling parts of an element's names."""
+    if not attributes or tag in ("html", "body", "main"):
+        return 0.0
+    words, most = _COMMENT_WORDS if tag == "article" else _BOILERPLATE_WORDS, 0.0
     for found in _NAMES.finditer(attributes):
         for name in (found[1] or found[2] or found[3] or "").split():
             parts = [p.lower() for p in _PART.findall(name)]
-            if parts and parts[0] not in _ABOUT and not words.isdisjoint(parts):
-                return True
-    return False
+            if parts and parts[0] not in _ABOUT:
+                listed = sum(p in words for p in parts)
+                most = max(most, listed / max(1, sum(p in words or p not in _LOOKS for p in parts)))
+    return most
 
 
 def blocks(page: str) -> list[Block]:
     """The blocks of a page that have text, in page order."""
     found: list[Block] = []
-    stack: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]  # tag, number, inside an article, boilerplate elements around
+    stack: list[tuple[str, int, bool, tuple[int, float]]] = [("", 0, False, (0, 0.0))]  # tag, number, inside an article, boilerplate around
     current: Block | None = None
     number = links = 0
     for token in _TOKEN.finditer(page):
@@ -105,8 +140,8 @@ def blocks(page: str) -> list[Block]:
             if text[0] == "<" and len(text) > 1:
                 continue
             if current is None:
-                _, _, article, boilerplate = stack[-1]
-                current = Block(tuple(s[1] for s in stack), article, boilerplate)
+                parent, _, article, around = stack[-1]
+                current = Block(tuple(s[1] for s in stack), parent, article, around)
                 found.append(current)
             text = entities.unescape(text) if "&" in text else text
             current.pieces.append(text)
@@ -133,11 +168,11 @@ def blocks(page: str) -> list[Block]:
             if stack[-1][0] == "p" and tag in BLOCKS or closes and stack[-1][0] in closes:
                 stack.pop()
             number += 1
-            _, _, article, boilerplate = stack[-1]
-            own = _is_boilerplate(tag, token[4])
-            if own:
+            _, _, article, (tags, share) = stack[-1]
+            around = (tags + (tag in _BOILERPLATE_TAGS), max(share, _name_share(tag, token[4])))
+            if around != (tags, share):
                 current = None
-            stack.append((tag, number, article or tag in ("article", "main"), boilerplate + own))
+            stack.append((tag, number, article or tag in ("article", "main"), around))
     for block in found:
         block.text = " ".join("".join(block.pieces).split())
     return [b for b in found if b.text]
@@ -151,7 +186,7 @@ def _edges(found: list[Block]) -> list[tuple[int, int, float]]:
             before = found[i - 1].parents
             common = next((k for k, (x, y) in enumerate(zip(before, block.parents)) if x != y), min(len(before), len(block.parents)))
             apart = max(len(before), len(block.parents)) - common
-            across = 1.0 if found[i - 1].boilerplate == block.boilerplate else ACROSS
+            across = 1.0 if found[i - 1].around == block.around else ACROSS
             out.append((i - 1, i, across * SMOOTHNESS / max(1, apart)))
         parent = block.parents[:-1][-1:]
         if parent in last and last[parent] != i - 1:
@@ -211,10 +246,87 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
             around[b][a] += flow
 
 
-def main_text(page: str) -> str:
+def _features(found: list[Block]) -> np.ndarray:
+    return np.array([b.features(i / max(1, len(found) - 1)) for i, b in enumerate(found)])
+
+
+#: Marks the text of articles in made-up pages.
+_MARK = "\u2060"
+
+
+def seed_page(number: int) -> str:
+    """A made-up page whose article texts carry a mark: menus, notices, adverts, comments and an imprint around and inside an article.
+
+    Boilerplate is named as such, named neutrally, or has only its wording; articles may have names that look like boilerplate.
+    """
+    draw = random.Random(number)
+    syllables = "re ti on en al ver der sch la que men to ing ed ou an is er con pa mi lo".split()
+    word = lambda: "".join(draw.choices(syllables, k=draw.randint(1, 4)))
+    prose = lambda low, high: " ".join(" ".join(word() for _ in range(draw.randint(4, 14))).capitalize() + "." for _ in range(draw.randint(low, high)))
+    telling, bad, looks = sorted(_TELLING), sorted(_BOILERPLATE_WORDS), sorted(_LOOKS)
+
+    def named(tag: str, inside: str, listed: bool) -> str:
+        parts = [draw.choice(looks)] * draw.randint(0, 1) + ([draw.choice(bad)] if listed else [word()]) + [draw.choice(looks)] * draw.randint(0, 1)
+        return f'<{tag} {draw.choice(("class", "id"))}="{"-".join(parts)}">{inside}</{tag}>'
+
+    def boilerplate(most: float = 1.0) -> str:
+        kind = most * draw.random()
+        if kind < 0.3:  # links, told by being links
+            inside = "".join(f"<li><a href='#'>{word()}</a></li>" for _ in range(draw.randint(2, 6)))
+            return draw.choice((f"<nav><ul>{inside}</ul></nav>", named("ul", inside, True), f"<ul>{inside}</ul>"))
+        if kind < 0.65:  # any text, told by the elements around it
+            inside = draw.choice((prose(1, 2), word(), f"<p>{prose(1, 4)}</p>"))
+            return draw.choice((f"<{(t := draw.choice(('footer', 'aside', 'header', 'form')))}>{inside}</{t}>", named("div", inside, True), named("div", inside, True)))
+        inside = notice()
+        return draw.choice((f"<div>{inside}</div>", f"<p>{inside}</p>", named("div", inside, False)))
+
+    def notice() -> str:
+        words = [draw.choice(telling) if draw.random() < 0.35 else word() for _ in range(draw.randint(1, 14))]
+        return " ".join([*words, draw.choice(telling)]).capitalize() + draw.choice(("", ".", "!"))
+
+    def content() -> str:
+        # What an article or main element holds is only boilerplate if more than its wording says so.
+        marked = draw.random() < 0.5
+        body = [f"<h1>{_MARK}{' '.join(word() for _ in range(draw.randint(2, 9)))}</h1>"]
+        for _ in range(draw.randint(2, 9)):
+            text = prose(1, 6) if draw.random() < 0.8 else notice() if marked and draw.random() < 0.5 else f"{word()} {word()}."
+            if draw.random() < 0.1:
+                text += f" {draw.choice(telling)} {prose(2, 4)}"
+            if draw.random() < 0.15:
+                text = f"<a href='#'>{word()}</a> {text}"
+            body.append(draw.choice(("<p>{}</p>", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "<ul><li>{}</li></ul>", "<h2>{}</h2>", "<blockquote>{}</blockquote>")).format(_MARK + text))
+            if draw.random() < 0.1:
+                body.append(boilerplate(0.65 if marked else 1.0))
+        inside = "".join(body)
+        odd = f'<div class="{draw.choice(bad)}-{word()}-{word()}">{inside}</div>'
+        if marked:
+            return draw.choice((f"<article>{inside}</article>", f"<main>{inside}</main>", f"<article>{odd}</article>"))
+        return draw.choice((f"<div>{inside}</div>", odd, named("div", inside, False)))
+
+    before, after = ("".join(boilerplate() for _ in range(draw.randint(1, 4))) for _ in range(2))
+    return f"<html><head><title>{word()}</title></head><body>{before}{content()}{after}</body></html>"
+
+
+@lru_cache(maxsize=1)
+def learned_weights() -> np.ndarray:
+    """Weights of the block features in log odds for content, from logistic regression on the made-up pages."""
+    pages = [blocks(seed_page(i)) for i in range(PAGES)]
+    x = np.vstack([_features(p) for p in pages])
+    y = np.array([_MARK in b.text for p in pages for b in p], dtype=float)
+    weights = np.zeros(x.shape[1])
+    for _ in range(30):  # Newton's method
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        curve = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(weights))
+        weights += np.linalg.solve(curve, x.T @ (y - p) - 0.1 * weights)
+    return weights
+
+
+def main_text(page: str, weights: np.ndarray) -> str:
     """The content blocks of a page, one to a line."""
     found = blocks(page)
-    keep = minimum_cut([b.score() for b in found], _edges(found))
+    if not found:
+        return ""
+    keep = minimum_cut((_features(found) @ weights).tolist(), _edges(found))
     return "\n".join(b.text for b, content in zip(found, keep) if content)
 
 
@@ -222,13 +334,15 @@ def extract(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars (characters of the text) of each page.
 
     A null or empty page, or one without main text, has an empty text. Text outside any element is a block like others.
+    Rows that repeat are treated each, an empty table gives an empty result, and other columns are ignored.
     """
+    weights = learned_weights()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [main_text(page.as_py() or "") for page in part.column(2)]
+                texts = [main_text(page.as_py() or "", weights) for page in part.column(2)]
                 new = [pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *new], names=["page_id", "url", "text", "n_chars"])
 
