@@ -131,7 +131,9 @@ def deduction_outliers(m: SalesModel, factor: int | Decimal = 3) -> DataFrame:
 
     The usual rate is the exact median over the customer's sales of the fiscal year of the date. Rates have
     four decimal places, so a customer's rates are few distinct values, and the median is taken from their
-    counts: these are combined before the shuffle and stay small for the largest customer.
+    counts: these are combined before the shuffle and stay small for the largest customer. The usual rates are
+    stored before they are joined, so that the sales of a hot customer can be split; the session needs a
+    checkpoint directory.
     """
     rate = (F.col("discounts_pct") + F.col("other_deductions_pct")).cast("decimal(6,4)")
     sales = (
@@ -145,6 +147,7 @@ def deduction_outliers(m: SalesModel, factor: int | Decimal = 3) -> DataFrame:
     usual = sales.groupBy("customer_code", "fiscal_year").agg(
         (twice.cast("int") * F.lit(Decimal("0.00005"))).cast("decimal(7,5)").alias("usual_rate")
     )
+    usual = usual.checkpoint()
     return (
         sales.join(usual, ["customer_code", "fiscal_year"])
         .where(F.col("post_invoice_discounts") > F.col("usual_rate") * F.lit(factor))

@@ -129,8 +129,8 @@ def restatement_outcomes(changes: DataFrame) -> DataFrame:
     """Outcome of every distinct change: ``applied``, ``superseded`` or ``invalid``.
 
     The winner of each key comes from the map-side combined aggregate and is
-    joined back by key, so a key with very many changes is split by adaptive
-    skew handling rather than sorted in one task.
+    joined back by key. All changes of one key meet in one task, so their number
+    should stay well below what a task can sort.
     """
     classified = classify_changes(changes)
     winners = winning_changes(changes).select(*SALE_KEY, F.col("change_id").alias("__winner"))

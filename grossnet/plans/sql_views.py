@@ -62,7 +62,7 @@ FUNCTIONS = {
     FROM (SELECT CAST(coalesce(sum(s.sold_quantity), 0) AS BIGINT) AS units
           FROM fact_sales_monthly s JOIN dim_customer c ON c.customer_code = s.customer_code
           WHERE lower(c.market) = lower(if(wanted_market = '', '{DEFAULT_MARKET}', wanted_market))
-            AND year(add_months(s.date, 4)) = wanted_year)
+            AND s.date >= make_date(wanted_year - 1, 9, 1) AND s.date < make_date(wanted_year, 9, 1))
     """,
     "get_top_n_market": _top_by_net_sales("get_top_n_market", "market", "net_sales", False),
     "get_top_n_customer_by_sales": _top_by_net_sales(

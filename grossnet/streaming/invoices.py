@@ -9,15 +9,15 @@ come late, and no watermark drops any.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossnet.functions.fiscal import fiscal_year
 from grossnet.operators.invoices import MONTH_KEY, invoice_lines
 from grossnet.sources.model import SCHEMAS
+from grossnet.streaming.month_log import MonthLog, replace_months
 from grossnet.streaming.state import state_on_disk
 
-_LOGGED = "customer_code long, product_code string, quantity long, batch_id long, month date"
 _STORED = "product_code string, customer_code long, sold_quantity long, month date"
 
 
@@ -32,18 +32,12 @@ def run_invoice_stream(spark: SparkSession, feed: str, state: str, files_per_bat
     A later run goes on after the last finished batch. The ids of all invoices are kept in
     state on disk, so an invoice that is delivered again, however late, adds nothing.
     """
-    log, table = f"{state}/log", f"{state}/sales"
+    log = MonthLog(spark, f"{state}/log", "customer_code long, product_code string, quantity long", units_per_month)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        seen = Observation()
-        units = units_per_month(invoice_lines(batch)).observe(seen, F.collect_set("month").alias("months"))
-        units.write.mode("overwrite").partitionBy("month").parquet(f"{log}/batch_id={batch_id}")
-        months = seen.get["months"]
+        months = log.add(units_per_month(invoice_lines(batch)), batch_id)
         if months:
-            logged = spark.read.schema(_LOGGED).parquet(log).where(F.col("month").isin(months))
-            sales = units_per_month(logged).withColumnRenamed("quantity", "sold_quantity")
-            writer = sales.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("month").parquet(table)
+            replace_months(units_per_month(log.read(months)).withColumnRenamed("quantity", "sold_quantity"), f"{state}/sales", months)
 
     reader = spark.readStream.schema(SCHEMAS["fact_invoices"])
     if files_per_batch:

@@ -8,8 +8,9 @@ instead of adding to it: each change is applied exactly once.
 
 Winners need no streaming state: the winning change of a sale key is a
 maximum over (changed_at, change_id), which is associative and idempotent.
-Each micro-batch reduces its changes to per-key winners and appends them to a
-log; the current winner of a key is the maximum over the log. Changes of any
+Each micro-batch reduces its changes to per-key winners and adds them to a
+log by month; the current winner of a key is the maximum over the log, whose old
+batches are folded into one row per key. Changes of any
 lateness are therefore accepted and no watermark is needed.
 """
 
@@ -20,7 +21,7 @@ from functools import reduce
 from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossnet.functions.fiscal import month_start
@@ -32,6 +33,7 @@ from grossnet.operators.restatements import (
     winning_changes,
 )
 from grossnet.sources.model import SCHEMAS
+from grossnet.streaming.month_log import MonthLog, replace_months
 from grossnet.streaming.state import state_on_disk
 
 SALES_COLUMNS = SCHEMAS["fact_sales_monthly"].fieldNames()
@@ -52,40 +54,43 @@ def read_feed(
     return reader.parquet(feed)
 
 
-def _winner_log(spark: SparkSession, state: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{state}/{WINNERS}")
-    except AnalysisException:
-        return None
+def _latest(log: DataFrame) -> DataFrame:
+    best = F.max(F.struct("changed_at", "change_id", "op_norm", "sold_quantity")).alias("w")
+    return log.groupBy(*SALE_KEY, "month").agg(best).select(
+        *SALE_KEY, "w.op_norm", "w.sold_quantity", "w.change_id", "w.changed_at", "month"
+    )
+
+
+def _winner_log(spark: SparkSession, state: str) -> MonthLog:
+    schema = "date date, customer_code long, product_code string, op_norm string, sold_quantity long, change_id long, changed_at timestamp"
+    return MonthLog(spark, f"{state}/{WINNERS}", schema, _latest)
 
 
-def current_winners(spark: SparkSession, state: str) -> DataFrame | None:
-    """The winning change per sale key over every batch logged under ``state``."""
-    log = _winner_log(spark, state)
-    if log is None:
+def current_winners(spark: SparkSession, state: str, months: list[date] | None = None) -> DataFrame | None:
+    """The winning change per sale key over every batch logged under ``state``, in some months if given."""
+    try:
+        log = _winner_log(spark, state).read(months)
+    except AnalysisException:
         return None
-    best = F.max(F.struct("changed_at", "change_id", "op_norm", "sold_quantity")).alias("w")
-    return log.groupBy(*SALE_KEY).agg(best).select(
-        *SALE_KEY, "w.op_norm", "w.sold_quantity", "w.change_id", "w.changed_at"
-    )
+    return _latest(log).drop("month")
 
 
-def corrected_sales(spark: SparkSession, sales: DataFrame, state: str) -> DataFrame:
-    """Monthly sales corrected by every change the stream has applied so far."""
-    winners = current_winners(spark, state)
+def corrected_sales(spark: SparkSession, sales: DataFrame, state: str, months: list[date] | None = None) -> DataFrame:
+    """Monthly sales corrected by every change the stream has applied so far; ``months`` limits what is read, if all sales lie in them."""
+    winners = current_winners(spark, state, months)
     if winners is None:
         return sales.dropDuplicates(SALE_KEY).select(*SALES_COLUMNS)
     return merge_winners(sales, winners)
 
 
 def _log_batch(state: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        winning_changes(batch).write.mode("overwrite").parquet(
-            f"{state}/{WINNERS}/batch_id={batch_id}"
-        )
+    def write(batch: DataFrame, batch_id: int) -> list[date]:
+        winners = winning_changes(batch).withColumn("month", month_start("date"))
+        months = _winner_log(batch.sparkSession, state).add(winners, batch_id)
         invalid_changes(batch).write.mode("overwrite").parquet(
             f"{state}/{QUARANTINE}/batch_id={batch_id}"
         )
+        return months
 
     return write
 
@@ -223,8 +228,8 @@ def run_corrected_units_stream(
     The first run writes the table from the uncorrected sales and then a
     marker; without the marker a later run writes it again, so a stop while it
     was written leaves no gap. Each micro-batch logs its winners and recomputes
-    only the months its changes touch, from the sales of these months and the
-    whole winner log. A month left without sales is emptied.
+    only the months its changes touch, from the sales and the winners of these
+    months. A month left without sales is emptied.
     """
     units = f"{state}/units"
     try:
@@ -238,26 +243,11 @@ def run_corrected_units_stream(
     log = _log_batch(state)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        log(batch, batch_id)
-        months = [
-            r.month
-            for r in batch.select(month_start("date").alias("month")).distinct().collect()
-        ]
+        months = log(batch, batch_id)
         if not months:
             return
-        touched = corrected_sales(spark, sales.where(in_months(months)), state)
-        obs = Observation()
-        (
-            units_by_market_month(touched.where(in_months(months)), customers)
-            .observe(obs, F.collect_set("month").alias("months"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(units)
-        )
-        empty = spark.createDataFrame([], "market string, sold_quantity long")
-        for month in set(months) - set(obs.get["months"] or []):
-            empty.write.mode("overwrite").parquet(f"{units}/month={month}")
+        touched = corrected_sales(spark, sales.where(in_months(months)), state, months)
+        replace_months(units_by_market_month(touched, customers), units, months)
 
     query = (
         read_feed(spark, feed, files_per_batch)

@@ -250,7 +250,7 @@ def test_stream_survives_restart(spark):
     for src, dst in delivered[1:]:
         os.rename(src, dst)
     streams.run_restatement_stream(spark, feed, state, files_per_batch=1)
-    assert len(os.listdir(f"{state}/{streams.WINNERS}")) == 3
+    assert len(os.listdir(f"{state}/{streams.WINNERS}/batches")) == 3
     sales = load_model(spark, base).sales
     streamed = streams.corrected_sales(spark, sales, state).collect()
     out = fresh("batch")
