@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grossnet.functions.measures import TOTAL, prorated, total
+from grossnet.functions.measures import ONE, TOTAL, money, prorated, total
 from grossnet.operators.restatements import sales_versions
 from grossnet.operators.waterfall import waterfall
 from grossnet.sources.model import SalesModel
@@ -90,3 +90,24 @@ def net_sales_bridge(w: DataFrame) -> DataFrame:
         # A year without rows has no total.
         .where(F.col("prev_net_sales").isNotNull() & F.col("net_sales").isNotNull())
     )
+
+
+def preview_next_price_list(m: SalesModel, fiscal_year: int) -> DataFrame:
+    """What the following year's list prices would have done to a fiscal year's net sales, per market and division.
+
+    Units and deduction rates stay. Sales of products without a price next year keep their old value apart, in
+    unpriced_net_sales. Repeated rows of all tables count once.
+    """
+    m = m.without_repeats()
+    prices = m.prices.where(F.col("fiscal_year") == fiscal_year + 1).select("product_code", F.col("gross_price").alias("next_price"))
+    w = waterfall(m, fiscal_year).where(F.col("net_sales").isNotNull()).join(prices, "product_code", "left")
+    gross = money(F.col("sold_quantity") * F.col("next_price"))
+    invoiced = money(gross * (F.lit(ONE) - F.col("pre_invoice_discount_pct")))
+    w = w.withColumn("repriced", money(invoiced * (F.lit(ONE) - F.col("post_invoice_discounts"))))
+    priced, zero = F.col("next_price").isNotNull(), F.lit(0).cast(TOTAL)
+    of = lambda condition, value: F.coalesce(total(F.when(condition, F.col(value))), zero)
+    sums = w.groupBy("market", "division").agg(
+        of(priced, "net_sales").alias("net_sales"), of(priced, "repriced").alias("repriced_net_sales"), of(~priced, "net_sales").alias("unpriced_net_sales")
+    )
+    effect = (F.col("repriced_net_sales") - F.col("net_sales")).cast(TOTAL).alias("price_effect")
+    return sums.select("market", "division", "net_sales", "repriced_net_sales", effect, "unpriced_net_sales")

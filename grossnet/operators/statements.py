@@ -161,3 +161,25 @@ def effective_deduction_by_customer(w: DataFrame) -> DataFrame:
         "deduction_pct",
         percent(F.col("gross_sales") - F.col("net_sales"), F.col("gross_sales")),
     )
+
+
+#: The columns that subtotals are taken over, in the order in which a level names them.
+SUBTOTAL_COLUMNS = ("region", "market", "channel", "division")
+
+
+def net_sales_subtotals(w: DataFrame) -> DataFrame:
+    """Gross sales, net sales and customers per fiscal year, for every subset of region, market, channel and division.
+
+    ``level`` names the columns of the subset; the others are null. The sales are added up per customer and division before
+    they are copied to the 16 levels, so what is copied grows with the customers, not with their sales.
+    """
+    keys = ["fiscal_year", *SUBTOTAL_COLUMNS]
+    small = w.groupBy(*keys, "customer_code").agg(total(F.col("total_gross_price")).alias("g"), total(F.col("net_sales")).alias("n"))
+    subsets = [[c for i, c in enumerate(SUBTOTAL_COLUMNS) if bits >> i & 1] for bits in range(2 ** len(SUBTOTAL_COLUMNS))]
+    sets = [[F.col("fiscal_year"), *map(F.col, subset)] for subset in subsets]
+    named = F.concat_ws("+", *[F.when(F.grouping(c) == 0, c) for c in SUBTOTAL_COLUMNS])
+    sums = small.groupingSets(sets, *map(F.col, keys)).agg(
+        named.alias("named"), total(F.col("g")).alias("gross_sales"), total(F.col("n")).alias("net_sales"), F.count_distinct("customer_code").alias("customers")
+    )
+    level = F.when(F.col("named") == "", "total").otherwise(F.col("named")).alias("level")
+    return sums.select("fiscal_year", level, *SUBTOTAL_COLUMNS, "gross_sales", "net_sales", "customers")

@@ -20,6 +20,7 @@ from grossnet.operators import (
     growth,
     impact,
     invoices,
+    purchases,
     quality,
     rankings,
     rates,
@@ -27,6 +28,7 @@ from grossnet.operators import (
     restatements,
     segments,
     statements,
+    trends,
     waterfall,
 )
 from grossnet.plans import (
@@ -39,6 +41,7 @@ from grossnet.plans import (
 )
 from grossnet.plans.storage import fresh_folder, shared_root
 from grossnet.sources.model import load_model, load_restatements, load_table
+from grossnet.streaming import buying_periods, overdue
 from grossnet.streaming import invoices as invoice_stream
 from grossnet.streaming import restatements as streams
 
@@ -261,6 +264,30 @@ def effective_deduction_by_customer(spark: SparkSession, base: str) -> DataFrame
     return statements.effective_deduction_by_customer(_w(spark, base))
 
 
+def net_sales_subtotals(spark: SparkSession, base: str) -> DataFrame:
+    return statements.net_sales_subtotals(_w(spark, base))
+
+
+def market_trend_breaks(spark: SparkSession, base: str) -> DataFrame:
+    return trends.market_trend_breaks(_w(spark, base))
+
+
+# What customers buy
+
+
+def product_adoption_sequences(spark: SparkSession, base: str) -> DataFrame:
+    shared_root(spark)
+    return purchases.product_adoption_sequences(load_model(spark, base))
+
+
+def suggest_products_to_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Suggestions for every customer; how often such suggestions are right is stored beside them, as ``accuracy``."""
+    out, m = fresh_folder(spark, "suggest_products_to_customers"), load_model(spark, base)
+    purchases.suggestion_accuracy(m).write.parquet(f"{out}/accuracy")
+    purchases.suggest_products(m).write.parquet(f"{out}/suggestions")
+    return spark.read.parquet(f"{out}/suggestions")
+
+
 # Data quality and rate changes
 
 
@@ -282,6 +309,7 @@ def quantity_outliers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def deduction_outliers(spark: SparkSession, base: str) -> DataFrame:
+    shared_root(spark)
     return quality.deduction_outliers(load_model(spark, base))
 
 
@@ -334,6 +362,18 @@ def stream_invoices_to_monthly_sales(spark: SparkSession, base: str) -> DataFram
     return invoice_stream.read_invoiced_sales(spark, state)
 
 
+def stream_overdue_invoice_alerts(spark: SparkSession, base: str) -> DataFrame:
+    state = fresh_folder(spark, "stream_overdue_invoice_alerts")
+    overdue.run_overdue_alerts(spark, _feed(base, "fact_sales_monthly"), _feed(base, "fact_invoices"), state)
+    return overdue.read_overdue_alerts(spark, state)
+
+
+def stream_buying_periods(spark: SparkSession, base: str) -> DataFrame:
+    state = fresh_folder(spark, "stream_buying_periods")
+    buying_periods.run_buying_periods(spark, _feed(base, "fact_invoices"), state)
+    return buying_periods.read_buying_periods(spark, state)
+
+
 # What moved net sales
 
 
@@ -349,6 +389,10 @@ def restatement_impact_on_net_sales(spark: SparkSession, base: str) -> DataFrame
     return impact.restatement_impact_on_net_sales(load_model(spark, base), load_restatements(spark, base))
 
 
+def preview_next_price_list(spark: SparkSession, base: str) -> DataFrame:
+    return impact.preview_next_price_list(load_model(spark, base), 2022)
+
+
 # Corrections feed
 
 
@@ -420,7 +464,8 @@ def apply_sales_restatements(spark: SparkSession, base: str) -> DataFrame:
 
 def refresh_net_sales_incremental(spark: SparkSession, base: str) -> DataFrame:
     m = load_model(spark, base)
-    current = m.with_sales(m.sales.dropDuplicates(restatements.SALE_KEY))
+    # Repeated rows are copies, so the year may join the key; a filter on it then reaches the scan.
+    current = m.with_sales(m.sales.dropDuplicates([*restatements.SALE_KEY, "fiscal_year"]))
     table = fresh_folder(spark, "refresh_net_sales_incremental")
     net_sales_table.write_net_sales(spark, current, table)
     net_sales_table.refresh_net_sales(spark, current, load_restatements(spark, base), table)

@@ -844,3 +844,58 @@ SELECT r.date, r.customer_code, r.product_code, r.fiscal_year, r.rate AS post_in
 FROM r JOIN u ON u.customer_code = r.customer_code AND u.fiscal_year = r.fiscal_year
 WHERE r.rate > 3 * u.usual_rate
 """
+
+NET_SALES_SUBTOTALS_SQL = f"""
+WITH {WATERFALL_CTE}
+SELECT fiscal_year,
+       coalesce(nullif(concat_ws('+', CASE WHEN grouping(region) = 0 THEN 'region' END, CASE WHEN grouping(market) = 0 THEN 'market' END,
+                                 CASE WHEN grouping(channel) = 0 THEN 'channel' END, CASE WHEN grouping(division) = 0 THEN 'division' END), ''), 'total') AS level,
+       region, market, channel, division, CAST(sum(total_gross_price) AS DECIMAL(28,2)) AS gross_sales,
+       CAST(sum(net_sales) AS DECIMAL(28,2)) AS net_sales, count(DISTINCT customer_code) AS customers
+FROM w GROUP BY fiscal_year, CUBE (region, market, channel, division)
+"""
+
+PREVIEW_NEXT_PRICE_LIST_SQL = f"""
+WITH {_ONCE}, {WATERFALL_CTE},
+v AS (
+  SELECT w.*, n.gross_price AS next_price,
+         CAST(round(CAST(round(CAST(round(w.sold_quantity * n.gross_price, 2) AS DECIMAL(18,2)) * (1 - w.pre_invoice_discount_pct), 2) AS DECIMAL(18,2))
+              * (1 - w.post_invoice_discounts), 2) AS DECIMAL(18,2)) AS repriced
+  FROM w LEFT JOIN fact_gross_price n ON n.product_code = w.product_code AND n.fiscal_year = 2023
+  WHERE w.fiscal_year = 2022 AND w.net_sales IS NOT NULL
+),
+t AS (
+  SELECT market, division, coalesce(sum(net_sales) FILTER (next_price IS NOT NULL), 0) AS a, coalesce(sum(repriced), 0) AS b,
+         coalesce(sum(net_sales) FILTER (next_price IS NULL), 0) AS c
+  FROM v GROUP BY ALL
+)
+SELECT market, division, CAST(a AS DECIMAL(28,2)) AS net_sales, CAST(b AS DECIMAL(28,2)) AS repriced_net_sales,
+       CAST(b - a AS DECIMAL(28,2)) AS price_effect, CAST(c AS DECIMAL(28,2)) AS unpriced_net_sales
+FROM t
+"""
+
+STREAM_OVERDUE_INVOICE_ALERTS_SQL = """
+WITH s AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month, customer_code, product_code, sum(sold_quantity) AS units
+  FROM (SELECT DISTINCT * FROM fact_sales_monthly) WHERE date >= DATE '2020-09-01' GROUP BY ALL HAVING sum(sold_quantity) > 0
+),
+due AS (SELECT *, CAST(last_day(month) + INTERVAL 7 DAY AS DATE) AS due_date FROM s),
+i AS (SELECT customer_code, invoice_date, unnest(lines) AS line FROM fact_invoices)
+SELECT month, customer_code, product_code, CAST(units AS BIGINT) AS units, due_date FROM due
+WHERE due_date < (SELECT max(invoice_date) FROM fact_invoices) AND NOT EXISTS (
+  SELECT 1 FROM i WHERE i.customer_code = due.customer_code AND i.line.product_code = due.product_code AND i.line.quantity > 0
+    AND i.invoice_date BETWEEN due.month AND due.due_date)
+"""
+
+STREAM_BUYING_PERIODS_SQL = """
+WITH i AS (
+  SELECT DISTINCT ON (invoice_id) invoice_id, customer_code, invoice_date, coalesce(list_sum([coalesce(x.quantity, 0) FOR x IN lines]), 0) AS units
+  FROM fact_invoices
+),
+g AS (
+  SELECT *, coalesce(invoice_date - lag(invoice_date) OVER (PARTITION BY customer_code ORDER BY invoice_date, invoice_id) >= 30, true) AS starts FROM i
+),
+p AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY customer_code ORDER BY invoice_date, invoice_id) AS period FROM g)
+SELECT customer_code, min(invoice_date) AS first_date, max(invoice_date) AS last_date, count(*) AS invoices, CAST(sum(units) AS BIGINT) AS units
+FROM p GROUP BY customer_code, period
+"""
