@@ -1,7 +1,8 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 Each language gets a model of letters and word gaps, four characters deep,
-learned from labelled texts. All languages share one sorted array of n-gram
+learned from labelled texts. Spark counts all n-grams of all orders; a model leaves out those that are
+too rare to matter, whose weight goes to the next lower order. All languages share one sorted array of n-gram
 hashes per order, beside which stands the log probability of the n-gram in each
 language. A text goes to the language with the lowest cross-entropy per
 character. A text whose cross-entropy is far above what labelled texts of that
@@ -24,8 +25,10 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
 from grossnet.llm.storage import saved
 
 ORDER = 4
-#: n-grams the models keep, over all languages together: the most frequent ones.
-MAX_GRAMS = 400_000
+#: The least share of a language's n-grams of one order that an n-gram must have to be kept. Leaving one out changes the
+#: cross-entropy by less than this share times the logarithm of how far the lower order misjudges it. A language keeps at
+#: most 1 / LEAST_SHARE n-grams of an order, however many languages there are.
+LEAST_SHARE = 5e-7
 #: Medians and quantiles of a language's texts are off by at most one in so many ranks.
 RANKS = 10_000
 #: Characters of text handled at once.
@@ -175,49 +178,54 @@ class Models:
         return (lowest - self.usual[best]) * np.sqrt(np.minimum(letters, CERTAIN))
 
 
-def fit(counts: DataFrame, max_grams: int = MAX_GRAMS) -> Models:
-    """Models from the n-gram counts of all labelled texts.
+def fit(counts: DataFrame, least_share: float = LEAST_SHARE) -> Models:
+    """Models from the n-gram counts (lang, gram, n) of all labelled texts.
 
-    The driver receives only the ``max_grams`` most frequent n-grams, shared evenly between the languages.
+    Lower orders count how many different characters an n-gram follows. Counts, discounts and the totals of contexts cover all
+    n-grams; the driver receives only those with at least ``least_share`` of their language's.
     """
-    langs = sorted(r.lang for r in counts.select("lang").distinct().collect())
-    parts = []
-    for lang in langs:
-        top = counts.filter(F.col("lang") == lang).orderBy(F.desc("n"), "gram").limit(max(1, max_grams // len(langs)))
-        found = top.select("gram", "n").toArrow()
-        grams = np.asarray(found.column("gram").combine_chunks()).view(np.uint64)
-        order = np.argsort(grams)
-        parts.append((grams[order], np.asarray(found.column("n").combine_chunks())[order].astype(np.float64)))
-    return _interpolate(langs, parts)
-
-
-def _interpolate(langs: list[str], parts: list[tuple[np.ndarray, np.ndarray]]) -> Models:
-    """Kneser-Ney: the highest order from counts, lower ones from how many characters an n-gram follows."""
-    by_order = [parts]
-    for order in range(ORDER - 1, 0, -1):
-        keep = np.uint64((1 << 16 * order) - 1)
-        by_order.append([tuple(map(np.asarray, np.unique(g & keep, return_counts=True))) for g, _ in by_order[-1]])
-    by_order.reverse()
-    alphabet = len(np.unique(np.concatenate([g for g, _ in by_order[0]]))) if langs else 0
+    level, orders = counts, []
+    for order in range(ORDER, 0, -1):
+        every = level.groupBy("lang").agg(F.sum("n").alias("every"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
+        about = {r.lang: r for r in every.collect()}
+        context = F.shiftrightunsigned("gram", 16)
+        totals = level.groupBy("lang", context.alias("context")).agg(F.sum("n").alias("total"))
+        frequent = level.join(every.select("lang", "every"), "lang").where(F.col("n") >= least_share * F.col("every")).withColumn("context", context)
+        found = frequent.join(totals, ["lang", "context"]).select("lang", "gram", "n", "total").toPandas()
+        parts = []
+        for lang in sorted(about):
+            own = found[found["lang"] == lang]
+            grams = own["gram"].to_numpy(np.int64).view(np.uint64)
+            sort, r = np.argsort(grams), about[lang]
+            discount = r.once / (r.once + 2 * r.twice) if r.once and r.twice else 0.5
+            parts.append((grams[sort], ((own["n"].to_numpy(np.float64) - discount) / own["total"].to_numpy(np.float64))[sort]))
+        orders.append(parts)
+        if order > 1:
+            shorter = F.col("gram").bitwiseAND(F.lit((1 << 16 * (order - 1)) - 1)).alias("gram")
+            level = saved(level.select("lang", shorter).groupBy("lang", "gram").agg(F.count("*").alias("n")))
+    return _interpolate(sorted(about), orders[::-1])
+
+
+def _interpolate(langs: list[str], orders: list[list[tuple[np.ndarray, np.ndarray]]]) -> Models:
+    """Models from the n-grams of each order and language, with their discounted shares of what follows their context.
+
+    What the shares of a context leave is spread as the next lower order says.
+    """
+    alphabet = len(np.unique(np.concatenate([g for g, _ in orders[0]]))) if langs else 0
     models = Models(langs, [], [], [], [], float(-np.log(alphabet + 1)))
-    for order, counted in enumerate(by_order, 1):
+    for order, counted in enumerate(orders, 1):
         union = np.unique(np.concatenate([g for g, _ in counted])) if langs else np.empty(0, np.uint64)
         contexts = np.unique(union >> _BITS)
         below = np.exp(models.log_probability(union & np.uint64((1 << 16 * (order - 1)) - 1), order - 1))
         logs = np.empty((len(union), len(langs)), np.float32)
         backoffs = np.zeros((len(contexts), len(langs)), np.float32)
-        for k, (grams, n) in enumerate(counted):
-            n = n.astype(np.float64)
-            once, twice = (n == 1).sum(), (n == 2).sum()
-            discount = once / (once + 2 * twice) if once and twice else 0.5
-            where = np.searchsorted(contexts, grams >> _BITS)
-            total = np.bincount(where, weights=n, minlength=len(contexts))
-            kinds = np.bincount(where, minlength=len(contexts))
-            passed = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
+        at = np.searchsorted(contexts, union >> _BITS)
+        for k, (grams, shares) in enumerate(counted):
+            taken = np.bincount(np.searchsorted(contexts, grams >> _BITS), weights=shares, minlength=len(contexts))
+            passed = np.maximum(1 - taken, 1e-9)
             own = np.zeros(len(union))
-            own[np.searchsorted(union, grams)] = np.maximum(n - discount, 0)
-            at = np.searchsorted(contexts, union >> _BITS)
-            logs[:, k] = np.log(own / np.maximum(total[at], 1) + passed[at] * below[:, k])
+            own[np.searchsorted(union, grams)] = shares
+            logs[:, k] = np.log(own + passed[at] * below[:, k])
             backoffs[:, k] = np.log(passed)
         models.grams.append(union)
         models.logs.append(logs)
@@ -262,12 +270,12 @@ def calibrate(models: Models, labelled: DataFrame, passing: float = 0.999, margi
         models.limits[row.own] = margin * max(row.over, 1.0)
 
 
-def train(labelled: DataFrame, max_grams: int = MAX_GRAMS) -> Models:
+def train(labelled: DataFrame, least_share: float = LEAST_SHARE) -> Models:
     """Learn from the ``text`` and ``lang`` of ``labelled``.
 
     Every labelled text is counted, and every one helps to set its language's limit for rejection.
     """
-    models = fit(saved(count_grams(labelled)), max_grams)
+    models = fit(saved(count_grams(labelled)), least_share)
     calibrate(models, labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna())
     return models
 
