@@ -92,6 +92,7 @@ def pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, end_id: in
         end = np.array([end_id], dtype="<u4")
         for batch in batches:
             out: list[tuple] = []
+            text = None
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.concatenate([token_ids(text.as_py() or "", path).astype("<u4", copy=False), end])
                 first = (len(ids) - 1) % capacity + 1
@@ -101,6 +102,8 @@ def pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, end_id: in
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             names = ("doc_id", "piece", "start", "length", "ids_crc32")
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+            del text, batch, out, columns
+            pa.default_memory_pool().release_unused()  # long texts leave room that Arrow would keep
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)
 
