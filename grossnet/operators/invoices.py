@@ -82,19 +82,18 @@ def with_exchange_rate(invoices: DataFrame, rates: DataFrame) -> DataFrame:
     return invoices.join(F.broadcast(periods), valid, "left").drop("of_currency", "valid_from", "valid_to")
 
 
-def reconcile_invoices_with_sales(sales: DataFrame, invoices: DataFrame) -> DataFrame:
+def reconcile_invoices_with_sales(sales: DataFrame, invoices: DataFrame, only_invoiced_months: bool = True) -> DataFrame:
     """Sales whose units differ from those invoiced, per month, customer and product.
 
-    Only months with an invoice take part. Both sides are summed in one grouping, so neither is joined to the other.
+    By default only months with an invoice take part. Both sides are summed in one grouping, so neither is joined to the
+    other.
     """
-    # The calendar bounds the months.
-    months = invoices.select(month_start("invoice_date").alias("month")).distinct()
-    sold = (
-        sales.dropDuplicates(["date", "customer_code", "product_code"])
-        .withColumn("month", month_start("date"))
-        .join(F.broadcast(months), "month", "left_semi")
-        .select(*MONTH_KEY, F.col("sold_quantity").alias("sales_units"), F.lit(0).cast("long").alias("invoiced_units"))
-    )
+    sold = sales.dropDuplicates(["date", "customer_code", "product_code"]).withColumn("month", month_start("date"))
+    if only_invoiced_months:
+        # The calendar bounds the months.
+        months = invoices.select(month_start("invoice_date").alias("month")).distinct()
+        sold = sold.join(F.broadcast(months), "month", "left_semi")
+    sold = sold.select(*MONTH_KEY, F.col("sold_quantity").alias("sales_units"), F.lit(0).cast("long").alias("invoiced_units"))
     invoiced = (
         invoice_lines(invoices.dropDuplicates(["invoice_id"]))
         .where(F.col("product_code").isNotNull())

@@ -47,9 +47,11 @@ def classify_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def winning_changes(changes: DataFrame) -> DataFrame:
+def winning_changes(changes: DataFrame, *within: str) -> DataFrame:
     """The winning valid change per sale key: ``date, customer_code, product_code, op_norm, sold_quantity, change_id, changed_at``.
 
+    Further columns in ``within`` give every sale key one winner for each of their values.
+
     Duplicate deliveries need no removal here: the maximum ignores copies. The
     aggregate is combined map-side, so a key with many changes stays cheap.
     """
@@ -63,8 +65,8 @@ def winning_changes(changes: DataFrame) -> DataFrame:
             F.col("sold_quantity"),
         )
     ).alias("w")
-    return valid.groupBy(*SALE_KEY).agg(best).select(
-        *SALE_KEY, "w.op_norm", "w.sold_quantity", "w.change_id", "w.changed_at"
+    return valid.groupBy(*SALE_KEY, *within).agg(best).select(
+        *SALE_KEY, *within, "w.op_norm", "w.sold_quantity", "w.change_id", "w.changed_at"
     )
 
 

@@ -9,6 +9,8 @@ under the session's checkpoint directory and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,20 +22,25 @@ from grossnet.operators import (
     growth,
     impact,
     invoices,
+    missed,
+    price_effect,
     purchases,
     quality,
     rankings,
     rates,
     reports,
     restatements,
+    revisions,
     segments,
     statements,
     trends,
     waterfall,
 )
 from grossnet.plans import (
+    budget,
     corrections,
     loading,
+    month_close,
     net_sales_table,
     report_pack,
     sql_views,
@@ -393,6 +400,20 @@ def preview_next_price_list(spark: SparkSession, base: str) -> DataFrame:
     return impact.preview_next_price_list(load_model(spark, base), 2022)
 
 
+def net_sales_missed_by_reports(spark: SparkSession, base: str) -> DataFrame:
+    shared_root(spark)
+    return missed.net_sales_missed_by_reports(load_model(spark, base))
+
+
+def net_sales_revision_history(spark: SparkSession, base: str) -> DataFrame:
+    return revisions.net_sales_revision_history(load_model(spark, base), load_restatements(spark, base))
+
+
+def price_effect_on_units(spark: SparkSession, base: str) -> DataFrame:
+    shared_root(spark)
+    return price_effect.price_effect_on_units(load_model(spark, base))
+
+
 # Corrections feed
 
 
@@ -472,6 +493,24 @@ def refresh_net_sales_incremental(spark: SparkSession, base: str) -> DataFrame:
     return net_sales_table.read_net_sales(spark, table)
 
 
+def close_sales_month(spark: SparkSession, base: str) -> DataFrame:
+    """June 2022, closed at the start of August."""
+    closed_at = dt.datetime(2022, 8, 1, tzinfo=dt.timezone.utc)
+    return month_close.close_sales_month(
+        spark,
+        load_model(spark, base),
+        load_restatements(spark, base),
+        load_table(spark, base, "fact_invoices"),
+        dt.date(2022, 6, 1),
+        closed_at,
+        fresh_folder(spark, "close_sales_month"),
+    )
+
+
+def budget_next_fiscal_year(spark: SparkSession, base: str) -> DataFrame:
+    return budget.budget_next_fiscal_year(spark, load_model(spark, base), 2023, fresh_folder(spark, "budget_next_fiscal_year"))
+
+
 def register_sql_views(spark: SparkSession, base: str) -> DataFrame:
     sql_views.register_sql_views(spark, load_model(spark, base))
     return spark.sql(

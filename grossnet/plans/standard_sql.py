@@ -899,3 +899,115 @@ p AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY customer_code OR
 SELECT customer_code, min(invoice_date) AS first_date, max(invoice_date) AS last_date, count(*) AS invoices, CAST(sum(units) AS BIGINT) AS units
 FROM p GROUP BY customer_code, period
 """
+
+CLOSE_SALES_MONTH_SQL = f"""
+WITH sales_restatements AS (
+  SELECT * FROM main.sales_restatements WHERE changed_at < TIMESTAMPTZ '2022-08-01 00:00:00+00'
+),
+{_ONCE},
+corrected AS (SELECT * FROM ({CORRECTED_SALES_SQL}) WHERE date BETWEEN DATE '2022-06-01' AND DATE '2022-06-30'),
+{WATERFALL_CTE.replace("FROM fact_sales_monthly s", "FROM corrected s")},
+parts AS (
+  SELECT customer_code, sold_quantity AS units, 0 AS invoiced, 1 AS dropped, 0 AS gross, 0 AS net FROM corrected
+  UNION ALL
+  SELECT customer_code, 0, 0, -1, total_gross_price, net_sales FROM w
+  UNION ALL
+  SELECT customer_code, 0, coalesce(list_sum([coalesce(x.quantity, 0) FOR x IN lines]), 0), 0, 0, 0
+  FROM fact_invoices WHERE invoice_date BETWEEN DATE '2022-06-01' AND DATE '2022-06-30'
+)
+SELECT c.market, CAST(coalesce(sum(units), 0) AS BIGINT) AS units, CAST(sum(invoiced) AS BIGINT) AS invoiced_units,
+       CAST(sum(dropped) AS BIGINT) AS dropped_sales, CAST(coalesce(sum(gross), 0) AS DECIMAL(28,2)) AS gross_sales,
+       CAST(coalesce(sum(net), 0) AS DECIMAL(28,2)) AS net_sales
+FROM parts LEFT JOIN dim_customer c USING (customer_code) GROUP BY c.market
+"""
+
+# Every report date has its own winners among the changes made before it, and its own sales.
+NET_SALES_REVISION_HISTORY_SQL = f"""
+WITH {_ONCE},
+changes AS (
+  SELECT DISTINCT change_id, date, customer_code, product_code, sold_quantity, upper(trim(op)) AS op, changed_at
+  FROM sales_restatements WHERE upper(trim(op)) = 'D' OR (upper(trim(op)) = 'U' AND sold_quantity IS NOT NULL)
+),
+months AS (
+  SELECT DISTINCT CAST(date_trunc('month', date) AS DATE) AS month
+  FROM (SELECT date FROM fact_sales_monthly UNION ALL SELECT date FROM changes)
+),
+last_date AS (SELECT greatest((SELECT max(changed_at) FROM changes), (SELECT max(month) FROM months)) + INTERVAL 1 MONTH AS d),
+reports AS (
+  SELECT CAST(unnest(generate_series((SELECT min(month) FROM months), CAST(date_trunc('month', d) AS DATE), INTERVAL 1 MONTH)) AS DATE) AS r
+  FROM last_date
+),
+winners AS (
+  SELECT r, date, customer_code, product_code, arg_max(c, (changed_at, change_id)) AS c
+  FROM reports JOIN changes c ON c.changed_at < CAST(r AS TIMESTAMPTZ) GROUP BY ALL
+),
+versions AS (
+  SELECT date, customer_code, product_code, sold_quantity, fiscal_year FROM fact_sales_monthly
+  UNION SELECT date, customer_code, product_code, sold_quantity, {_fy('date')} FROM changes WHERE op = 'U'
+),
+{WATERFALL_CTE.replace("FROM fact_sales_monthly s", "FROM versions s")},
+first_values AS (
+  SELECT s.date, s.customer_code, s.product_code, w.net_sales
+  FROM fact_sales_monthly s JOIN w ON w.date = s.date AND w.customer_code = s.customer_code AND w.product_code = s.product_code
+       AND w.fiscal_year = s.fiscal_year AND w.sold_quantity IS NOT DISTINCT FROM s.sold_quantity
+),
+moves AS (
+  SELECT month, r, net_sales AS n
+  FROM reports, (SELECT date_trunc('month', date) AS month, sum(net_sales) AS net_sales FROM first_values GROUP BY ALL)
+  UNION ALL
+  SELECT date_trunc('month', x.date), r, -f.net_sales
+  FROM winners x JOIN first_values f ON f.date = x.date AND f.customer_code = x.customer_code AND f.product_code = x.product_code
+  UNION ALL
+  SELECT date_trunc('month', x.date), r, w.net_sales
+  FROM winners x JOIN w ON w.date = x.date AND w.customer_code = x.customer_code AND w.product_code = x.product_code
+       AND w.fiscal_year = {_fy('x.date')} AND w.sold_quantity = x.c.sold_quantity
+  WHERE x.c.op = 'U'
+),
+totals AS (
+  SELECT m.month, reports.r, coalesce(sum(n), 0) AS n
+  FROM months m JOIN reports ON reports.r > m.month LEFT JOIN moves ON moves.month = m.month AND moves.r = reports.r GROUP BY ALL
+),
+steps AS (SELECT *, n - lag(n) OVER (PARTITION BY month ORDER BY r) AS change FROM totals)
+SELECT month, r AS report_date, CAST(n AS DECIMAL(28,2)) AS net_sales, CAST(change AS DECIMAL(28,2)) AS change
+FROM steps WHERE change IS NULL OR change <> 0
+"""
+
+
+def _nearest(table: str, key: str, value: str) -> str:
+    return f"""(SELECT arg_min({value}, (abs(x.fiscal_year - s.y), x.fiscal_year)) FROM {table} x
+                WHERE x.{key} = s.{key} AND x.{value} IS NOT NULL)"""
+
+
+NET_SALES_MISSED_BY_REPORTS_SQL = f"""
+WITH {_ONCE}, {WATERFALL_CTE},
+usual AS (
+  SELECT customer_code, {_fy('date')} AS y, sum(CAST((discounts_pct + other_deductions_pct) * 10000 AS BIGINT)) AS a,
+         count(discounts_pct + other_deductions_pct) AS n
+  FROM fact_post_invoice_deductions GROUP BY ALL
+),
+s AS (
+  SELECT f.*, {_fy('f.date')} AS y, c.market, w.net_sales AS reported, d.discounts_pct + d.other_deductions_pct AS own,
+         CAST((2 * u.a + u.n) // (2 * u.n) AS DECIMAL(18,0)) * 0.0001 AS usual
+  FROM fact_sales_monthly f JOIN dim_customer c USING (customer_code) JOIN dim_product p USING (product_code)
+  LEFT JOIN w ON w.date = f.date AND w.customer_code = f.customer_code AND w.product_code = f.product_code
+  LEFT JOIN fact_post_invoice_deductions d ON d.date = f.date AND d.customer_code = f.customer_code AND d.product_code = f.product_code
+  LEFT JOIN usual u ON u.customer_code = f.customer_code AND u.y = {_fy('f.date')} AND u.n > 0
+  WHERE f.sold_quantity IS NOT NULL
+),
+e AS (
+  SELECT s.y, s.market, s.sold_quantity, coalesce(s.own, s.usual) AS rate,
+         {_nearest('fact_gross_price', 'product_code', 'gross_price')} AS price,
+         {_nearest('fact_pre_invoice_deductions', 'customer_code', 'pre_invoice_discount_pct')} AS discount
+  FROM s WHERE reported IS NULL
+),
+i AS (SELECT *, CAST(round(CAST(round(sold_quantity * price, 2) AS DECIMAL(18,2)) * (1 - discount), 2) AS DECIMAL(18,2)) AS invoiced FROM e),
+both_kinds AS (
+  SELECT y, market, reported, NULL AS missed, false AS estimated FROM s WHERE reported IS NOT NULL
+  UNION ALL
+  SELECT y, market, NULL, CAST(round(invoiced * (1 - CAST(rate AS DECIMAL(6,4))), 2) AS DECIMAL(18,2)), true FROM i
+)
+SELECT y AS fiscal_year, market, CAST(coalesce(sum(reported), 0) AS DECIMAL(28,2)) AS reported_net_sales,
+       CAST(coalesce(sum(missed), 0) AS DECIMAL(28,2)) AS missed_net_sales, count(missed) AS missed_sales,
+       count(*) FILTER (estimated AND missed IS NULL) AS unknown_sales
+FROM both_kinds GROUP BY ALL
+"""
