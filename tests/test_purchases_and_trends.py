@@ -76,6 +76,22 @@ def _suggested(spark, m, n):
     return out
 
 
+def test_scored_pairs_are_summed_where_they_arise(spark):
+    # Made-up purchases: 40 customers with 9 of 30 products each.
+    held = spark.range(360).selectExpr("id div 9 AS customer_code", "(id div 9 * 7 + id % 9) % 30 AS place")
+    shares = spark.range(900).selectExpr("id div 30 AS other", "id % 30 AS place", "1 / (1 + id % 7) AS share", "int(id div 30 = id % 30) AS own")
+    best = purchases.likeliest_products(held, shares, 4, 3)
+    found = defaultdict(list)
+    for r in best.collect():
+        found[r.customer_code].append((-r.score, r.place))
+    for c in range(40):
+        has = {(c * 7 + k) % 30 for k in range(9)}
+        scores = sorted((-round(sum(1 / (1 + (30 * o + p) % 7) for o in has), 9), p) for p in range(30) if p not in has)
+        assert sorted(found[c]) == scores[:3]
+    plan = best._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Exchange" not in plan[: plan.index("Generate")]
+
+
 def test_suggestions_beat_the_most_popular_products(spark):
     r = purchases.suggestion_accuracy(load_model(spark, data_dir("sf0.01"))).first()
     assert r.suggested == r.popular and r.right >= 0.9 * r.popular_right > 0
