@@ -118,6 +118,7 @@ _SAME = {w: "licensed" for w in ("released", "distributed", "published", "availa
 _COMMON = frozenset("license version v software the spdx identifier or".split())
 
 
+@lru_cache(maxsize=1 << 16)
 def _plain(word: str) -> str:
     """A word as it is compared: in lower case, versions without v and closing zeros."""
     word = word.lower()
@@ -175,6 +176,24 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def longest_common(a: list[str], b: list[str]) -> list[tuple[int, int]]:
+    """The most pairs of places that ``align`` could find; it misses some where words repeat, but is much faster."""
+    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+    for i in range(len(a) - 1, -1, -1):
+        for j in range(len(b) - 1, -1, -1):
+            best[i][j] = best[i + 1][j + 1] + 1 if a[i] == b[j] else max(best[i + 1][j], best[i][j + 1])
+    pairs, i, j = [], 0, 0
+    while i < len(a) and j < len(b):
+        if a[i] == b[j]:
+            pairs.append((i, j))
+            i, j = i + 1, j + 1
+        elif best[i + 1][j] >= best[i][j + 1]:
+            i += 1
+        else:
+            j += 1
+    return pairs
+
+
 class Notice:
     """A notice's words, those unique in it, those of the license's name, and some that no text it covers can lack altogether."""
 
@@ -209,24 +228,49 @@ class Notice:
         """Number of aligned words, and word limits, of each stretch of text that covers this notice.
 
         Each unique word votes for where the notice would begin; only beginnings with enough votes are aligned.
+        Verbatim notices are taken first, so that one never hides another next to it.
         """
         size = len(self.words)
-        slack = max(4, size // 5)
-        begins = sorted(i - j for w, j in self.unique.items() for i in places.get(w, ()))
+        absent = int((1 - coverage) * size + 1e-9)
+        slack = max(4, size // 5) + absent
+        voters = self.unique.items() if len(self.unique) > absent else [(w, j) for j, w in enumerate(self.words)]
+        votes = max(1, min(len(voters) // 2, len(voters) - absent))
+        begins = sorted(i - j for w, j in voters for i in places.get(w, ()))
+        verbatim, free = [], 0
+        for begin in sorted(set(begins)):
+            if begin >= free and words[begin : begin + size] == self.words and self.names([(begin + k, k) for k in range(size)], words, telling):
+                verbatim.append(begin)
+                free = begin + size
+                yield size, begin, free
         left, stop = 0, -1
         for right, begin in enumerate(begins):
             while begins[left] < begin - slack:
                 left += 1
-            if right - left + 1 < max(1, len(self.unique) // 2) or begin <= stop:
+            if right - left + 1 < votes or begin <= stop:
+                continue
+            at = bisect_left(verbatim, begin + 1)
+            if at and begin < verbatim[at - 1] + size:
                 continue
-            start = max(0, begins[left] - slack, stop + 1)
-            stretch = words[start : begin + size + slack]
-            pairs = align(stretch, self.words)
-            if len(pairs) >= coverage * size and self.names(pairs, stretch, telling):
+            start = max(0, begins[left] - slack, stop + 1, verbatim[at - 1] + size if at else 0)
+            end = min(begin + size + slack, verbatim[at] if at < len(verbatim) else len(words))
+            stretch = words[start:end]
+            pairs = self.covered(stretch, coverage, telling)
+            if pairs:
                 first, last = start + pairs[0][0], start + pairs[-1][0]
                 stop = last
                 yield len(pairs), first, last + 1
 
+    def covered(self, stretch: list[str], coverage: float, telling: frozenset[str]) -> list[tuple[int, int]]:
+        """The aligned places if the stretch covers this notice, else none."""
+        least = coverage * len(self.words)
+        if (Counter(stretch) & Counter(self.words)).total() < least or not self.all_of.issubset(stretch):
+            return []
+        for method in (align, longest_common):
+            pairs = method(stretch, self.words)
+            if len(pairs) >= least and self.names(pairs, stretch, telling):
+                return pairs
+        return []
+
 
 def scan_text(text: str, notices: list[Notice], coverage: float) -> list[tuple[str, float, int, int]]:
     """License, coverage and character limits of the notices in a text; of overlapping ones that with most words."""
@@ -263,12 +307,10 @@ def scan_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] | None =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [Notice(license, text, coverage) for license, text in notices]
-        # A text without any of these words has no notice, and need not be taken apart.
-        hint = re.compile("licen|redistribut|permission|software|spdx|\\bcc\\b", re.IGNORECASE) if notices == known_notices() else re.compile("")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                if (whole := text.as_py()) and hint.search(whole):
+                if whole := text.as_py():
                     rows += [(doc_id.as_py(), name, c, a, b - a, whole[a:b]) for name, c, a, b in scan_text(whole, known, coverage)]
             columns = list(zip(*rows)) or [[]] * 6
             kinds = (pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.string())

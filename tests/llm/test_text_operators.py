@@ -270,6 +270,19 @@ def test_licenses_despite_changes(spark):
     assert license_scan.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_no_license_is_left_out(spark):
+    # Made-up texts: notices side by side, and notices without the word license.
+    texts = {
+        1: "a b c d licensed under MIT License licensed under MIT License e f g h",
+        2: "This photo was released under Creative Commons Attribution 4.0 last year.",
+        3: "The code is available under GPL v3 now.",
+        4: "one: Licensed under the MIT License. two: Licensed under the MIT License. three: Licensed under the MIT License.",
+    }
+    docs = frame(spark, [(i, t, "en", "a") for i, t in texts.items()])
+    found = sorted((r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect())
+    assert found == [(1, "MIT")] * 2 + [(2, "CC-BY-4.0"), (3, "GPL-3.0")] + [(4, "MIT")] * 3
+
+
 BSD = dict(license_scan.PASSAGES)
 
 
