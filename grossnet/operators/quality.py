@@ -182,11 +182,9 @@ def fiscal_year_mismatches(m: SalesModel) -> DataFrame:
 
 def duplicate_sales_rows(m: SalesModel) -> DataFrame:
     """Distinct sales rows delivered two or more times, with their number of copies."""
-    return (
-        m.sales.groupBy(*SALES_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    # Few rows repeat, so a hash table of all rows would only fill memory; a window sorts them, which can spill.
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*SALES_COLUMNS))
+    return m.sales.select(*SALES_COLUMNS, copies.alias("copies")).where(F.col("copies") >= 2).dropDuplicates()
 
 
 def customer_name_variants(m: SalesModel) -> DataFrame:

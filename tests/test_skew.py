@@ -51,3 +51,11 @@ def test_dropped_sales_split_a_hot_customer(spark, small_limits, tmp_path):
     assert [tuple(r) for r in dropped.groupBy("reason").count().collect()] == [("unknown_customer", 60_000)]
     dropped.collect()
     assert re.search(r"SortMergeJoin\(skew=true\) \[customer_code", dropped._jdf.queryExecution().executedPlan().toString())
+
+
+def test_repeated_sales_are_counted_without_a_table_of_all_rows(spark):
+    rows = spark.createDataFrame([(date(2021, 1, 1), "p", 1, 5, 2021)] * 2 + [(None, None, None, None, None)] * 3, SCHEMAS["fact_sales_monthly"])
+    repeated = quality.duplicate_sales_rows(SalesModel(rows, rows, rows, rows, rows, rows))
+    assert sorted(r.copies for r in repeated.collect()) == [2, 3]
+    plan = repeated._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" in plan and "Aggregate" not in plan[plan.index("Window") :]
