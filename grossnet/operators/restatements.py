@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grossnet.functions.cells import cell_column, in_cells
 from grossnet.functions.fiscal import fiscal_year
 from grossnet.sources.model import SCHEMAS
 
@@ -106,20 +107,27 @@ def sales_versions(sales: DataFrame, changes: DataFrame) -> DataFrame:
 
     A sale that no valid change touches is one row that counts in both. A corrected sale has a row for each.
     """
-    w = winning_changes(changes).select(
-        *SALE_KEY, F.col("op_norm").alias("__op"), F.col("sold_quantity").alias("__qty")
+    return versions_by_winners(sales, winning_changes(changes))
+
+
+def versions_by_winners(sales: DataFrame, winners: DataFrame) -> DataFrame:
+    """``sales_versions`` for known winning changes. Rows are in their cells; rows without a full sale key match no deduction."""
+    old = sales.select(*SALES_COLUMNS, F.lit(None).cast("string").alias("op"))
+    new = winners.select(
+        "date", "product_code", "customer_code", "sold_quantity", fiscal_year("date").alias("fiscal_year"), F.col("op_norm").alias("op")
+    )
+    both = in_cells(old.unionByName(new))
+    key = [cell_column(both), "customer_code", "product_code", "date"]
+    row = F.struct("sold_quantity", "fiscal_year")
+    known = both.groupBy(*key).agg(
+        F.max(F.when(F.col("op").isNull(), row)).alias("old"), F.max(F.when(F.col("op").isNotNull(), row)).alias("new"), F.max("op").alias("op")
     )
-    known = sales.dropDuplicates(SALE_KEY).withColumn("__known", F.lit(True))
-    version = lambda quantity, year, reported, restated: F.struct(
-        F.col(quantity).alias("sold_quantity"),
-        year.alias("fiscal_year"),
-        F.coalesce(reported, F.lit(False)).alias("reported"),
-        F.coalesce(restated, F.lit(False)).alias("restated"),
+    version = lambda of, reported, restated: F.struct(
+        F.col(f"{of}.sold_quantity"), F.col(f"{of}.fiscal_year"), reported.alias("reported"), restated.alias("restated")
     )
-    old = version("sold_quantity", F.col("fiscal_year"), F.col("__known"), F.col("__op").isNull())
-    new = version("__qty", fiscal_year("date"), F.lit(False), F.col("__op") == UPSERT)
-    both = known.join(w, SALE_KEY, "full_outer").select(*SALE_KEY, F.explode(F.array(old, new)).alias("v"))
-    return both.select(*SALE_KEY, "v.*").where("reported OR restated")
+    before = version("old", F.col("old").isNotNull(), F.col("old").isNotNull() & F.col("op").isNull())
+    after = version("new", F.lit(False), F.coalesce(F.col("op") == UPSERT, F.lit(False)))
+    return known.select(*key, F.explode(F.array(before, after)).alias("v")).select(*key, "v.*").where("reported OR restated")
 
 
 def invalid_changes(changes: DataFrame) -> DataFrame:

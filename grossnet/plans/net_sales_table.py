@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from grossnet.functions.cells import cell_column, in_cells
 from grossnet.functions.fiscal import fiscal_year
-from grossnet.operators.restatements import SALE_KEY, merge_winners, winning_changes
+from grossnet.operators.restatements import SALE_KEY, UPSERT, versions_by_winners, winning_changes
 from grossnet.operators.waterfall import NET_SALES_COLUMNS, net_sales
 from grossnet.sources.model import SalesModel
 
@@ -51,8 +52,11 @@ def _write_years(frame: DataFrame, table: str) -> set[int]:
     obs = Observation("net_sales_years")
     (
         frame.observe(obs, F.collect_set("fiscal_year").alias("years"))
+        # Equal names, prices and rates lie together, which makes the files smaller.
+        .sortWithinPartitions("fiscal_year", "product_code", "customer_code")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy("fiscal_year")
         .parquet(table)
     )
@@ -66,14 +70,14 @@ def sales_years(sales: DataFrame) -> list[int]:
 
 
 def write_net_sales(
-    spark: SparkSession, m: SalesModel, table: str, years_per_job: int | None = None
+    spark: SparkSession, m: SalesModel, table: str, years_per_job: int | None = None, once: bool = False
 ) -> list[int]:
     """Write the waterfall of ``m`` to ``table``, resuming after a stop; return the years written now.
 
     ``years_per_job`` bounds how many years one Spark job computes: smaller
     batches lose less work to a stop, larger ones scan the post-invoice
     deductions fewer times. By default all unfinished years run in one job.
-    To resume, call it again with the same ``table``.
+    To resume, call it again with the same ``table``. With ``once``, repeated sales count once.
     """
     done = finished_years(spark, table)
     todo = [y for y in sales_years(m.sales) if y not in done]
@@ -81,7 +85,12 @@ def write_net_sales(
     written: list[int] = []
     for i in range(0, len(todo), step):
         batch = todo[i : i + step]
-        _write_years(net_sales(m, batch), table)
+        sales = m.sales.where(F.col("fiscal_year").isin(batch))
+        counted = sales
+        if once:
+            placed = in_cells(sales)
+            counted = placed.dropDuplicates([cell_column(placed), *SALE_KEY, "fiscal_year"])
+        _write_years(net_sales(m.with_sales(counted), batch, days=sales), table)
         _record(spark, table, batch)
         written.extend(batch)
     return written
@@ -93,16 +102,17 @@ def read_net_sales(spark: SparkSession, table: str) -> DataFrame:
 
 
 def touched_years(sales: DataFrame, winners: DataFrame) -> list[int]:
-    """Stored years of sales that winning changes replace or delete, and years of upserted rows."""
-    replaced = sales.join(winners.select(*SALE_KEY), SALE_KEY, "left_semi").select("fiscal_year")
-    upserted = winners.where(F.col("op_norm") == "U").select(fiscal_year("date").alias("fiscal_year"))
-    rows = (
-        replaced.unionByName(upserted)
-        .where(F.col("fiscal_year").isNotNull())
-        .distinct()
-        .collect()
-    )
-    return sorted(r.fiscal_year for r in rows)
+    """Stored years of sales that winning changes replace or delete, and years of upserted rows.
+
+    Sales are only looked up for years without an upserted row, which are few or none.
+    """
+    upserted = winners.where(F.col("op_norm") == UPSERT).select(fiscal_year("date").alias("fiscal_year"))
+    years = sales_years(upserted)
+    others = [y for y in sales_years(sales) if y not in years]
+    if others:
+        unsure = sales.where(F.col("fiscal_year").isin(others))
+        years += sales_years(unsure.join(winners.select(*SALE_KEY), SALE_KEY, "left_semi"))
+    return sorted(years)
 
 
 def refresh_net_sales(
@@ -122,8 +132,9 @@ def refresh_net_sales(
     # Every replaced or deleted sale is stored under one of these years, so the
     # filter reaches the scan and other years are neither read nor merged.
     in_years = m.sales.where(F.col("fiscal_year").isin(years))
-    corrected = m.with_sales(merge_winners(in_years, winners))
-    written = _write_years(net_sales(corrected, years), table)
+    corrected = m.with_sales(versions_by_winners(in_years, winners).where("restated"))
+    days = in_years.select("date").union(winners.select("date"))
+    written = _write_years(net_sales(corrected, years, days), table)
     emptied = [y for y in years if y not in written]
     if emptied:
         schema = spark.read.parquet(table).drop("fiscal_year").schema
