@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grossnet.functions.cells import cell_column, customers_in_cells, products_in_cells
 from grossnet.functions.fiscal import fiscal_year
 from grossnet.functions.measures import ONE, TOTAL, money, total
 from grossnet.operators.waterfall import SALE_KEY
@@ -32,11 +33,12 @@ def net_sales_missed_by_reports(m: SalesModel) -> DataFrame:
     of unknown customers or products, don't count. Repeated rows of all tables count once.
 
     Prices and rates come as one small map per product and customer, so a sale meets each master table once and no
-    join compares years. The maps are stored first (the session needs a checkpoint directory), which lets Spark split the
-    sales of a hot customer or product.
+    join compares years. The maps are stored first (the session needs a checkpoint directory) and copied to the cells of
+    the sales, so each sale and deduction is shuffled to its cell and never again for a master table.
     """
     m = m.without_repeats()
-    post = m.post_deductions.select(*SALE_KEY, (F.col("discounts_pct") + F.col("other_deductions_pct")).alias("own_rate"))
+    cell = cell_column(m.sales)
+    post = m.post_deductions.select(cell, *SALE_KEY, (F.col("discounts_pct") + F.col("other_deductions_pct")).alias("own_rate"))
     usual = post.groupBy("customer_code", fiscal_year("date").alias("fiscal_year")).agg(
         F.round(F.sum("own_rate") / F.count("own_rate"), 4).cast("decimal(6,4)").alias("usual_rate")
     )
@@ -47,8 +49,9 @@ def net_sales_missed_by_reports(m: SalesModel) -> DataFrame:
         .checkpoint()
     )
     products = m.products.select("product_code").join(_by_year(m.prices, "product_code", "gross_price"), "product_code", "left").checkpoint()
-    sales = m.sales.where(F.col("sold_quantity").isNotNull()).join(post.hint("merge"), SALE_KEY, "left")
-    sales = sales.join(customers, "customer_code").join(products, "product_code")
+    sales = m.sales.where(F.col("sold_quantity").isNotNull()).join(post.hint("merge"), [cell, *SALE_KEY], "left")
+    sales = sales.join(customers_in_cells(customers), [cell, "customer_code"])
+    sales = sales.join(products_in_cells(products), [cell, "product_code"])
 
     year, stored = fiscal_year("date"), F.col("fiscal_year")
     price, discount = (F.try_element_at(F.col(c), stored) for c in ("gross_price", "pre_invoice_discount_pct"))

@@ -24,6 +24,7 @@ TABLES = {
 }
 REPORTS = {
     "corrected sales": lambda s, b: waterfall.net_sales(load_model(s, b).with_sales(restatements.sales_versions(load_model(s, b).sales, load_restatements(s, b)).where("restated"))),
+    "net_sales_missed_by_reports": lambda s, b: missed.net_sales_missed_by_reports(load_model(s, b)),
     # reports
 }
 
