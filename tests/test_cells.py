@@ -25,6 +25,7 @@ TABLES = {
 REPORTS = {
     "corrected sales": lambda s, b: waterfall.net_sales(load_model(s, b).with_sales(restatements.sales_versions(load_model(s, b).sales, load_restatements(s, b)).where("restated"))),
     "net_sales_missed_by_reports": lambda s, b: missed.net_sales_missed_by_reports(load_model(s, b)),
+    "customer_value_segments": lambda s, b: waterfall.waterfall(load_model(s, b)).groupBy("customer_code", "customer", "market").count(),
     # reports
 }
 
@@ -53,8 +54,8 @@ def large_masters(spark):
 def test_sales_are_not_shuffled_for_a_master(spark, tables, large_masters, name):
     report = REPORTS[name](spark, tables)
     plan = report._jdf.queryExecution().executedPlan().toString()
-    # Masters with yearly rates are joined on the code and the year.
-    assert not re.search(r"Exchange hashpartitioning\((customer|product)_code#\w+, fiscal_year#", plan)
+    # A join on the code and the year alone would deal all sales anew.
+    assert not re.search(r"Join \[(customer|product)_code#\w+, fiscal_year#", plan)
     assert "shufflepartitionidpassthrough" in plan
 
 
