@@ -26,6 +26,7 @@ REPORTS = {
     "corrected sales": lambda s, b: waterfall.net_sales(load_model(s, b).with_sales(restatements.sales_versions(load_model(s, b).sales, load_restatements(s, b)).where("restated"))),
     "net_sales_missed_by_reports": lambda s, b: missed.net_sales_missed_by_reports(load_model(s, b)),
     "customer_value_segments": lambda s, b: waterfall.waterfall(load_model(s, b)).groupBy("customer_code", "customer", "market").count(),
+    "budget_next_fiscal_year": lambda s, b: budget.yearly_units(load_model(s, b), 2022),
     # reports
 }
 
