@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grossnet.functions.cells import cell_column, in_cells
 from grossnet.functions.fiscal import fiscal_year, month_start
 from grossnet.functions.measures import TOTAL, total
 from grossnet.operators.restatements import SALE_KEY, UPSERT, winning_changes
@@ -33,12 +34,14 @@ def dated_versions(sales: DataFrame, changes: DataFrame) -> DataFrame:
     version until a later change brings it back. Of several changes within a month only the last one shows.
     """
     known = winning_changes(changes.withColumn("known_from", next_month(utc_date(F.col("changed_at")))), "known_from")
-    first = sales.dropDuplicates(SALE_KEY).select(
+    first = sales.select(
         *SALE_KEY, F.lit(ALWAYS).alias("known_from"), F.lit(UPSERT).alias("op_norm"), "sold_quantity", "fiscal_year"
     )
     later = known.select(*SALE_KEY, "known_from", "op_norm", "sold_quantity", fiscal_year("date").alias("fiscal_year"))
-    order = Window.partitionBy(*SALE_KEY).orderBy("known_from")
-    versions = first.unionByName(later).withColumn("known_to", F.lead("known_from").over(order))
+    both = in_cells(first.unionByName(later))
+    key = [cell_column(both), *SALE_KEY]
+    order = Window.partitionBy(*key).orderBy("known_from")
+    versions = both.dropDuplicates([*key, "known_from"]).withColumn("known_to", F.lead("known_from").over(order))
     return versions.where(F.col("op_norm") == UPSERT).drop("op_norm")
 
 

@@ -31,6 +31,7 @@ REPORTS = {
     "monthly_net_sales_by_market": standard.monthly_net_sales_by_market,
     "rolling_12_month_net_sales_by_market": standard.rolling_12_month_net_sales_by_market,
     "ytd_net_sales_by_market": standard.ytd_net_sales_by_market,
+    "net_sales_revision_history": lambda s, b: revisions.net_sales_revision_history(load_model(s, b), load_restatements(s, b)),
     # reports
 }
 
