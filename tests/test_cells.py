@@ -37,6 +37,7 @@ REPORTS = {
     "forecast_market_net_sales": standard.forecast_market_net_sales,
     "market_rank_by_year": standard.market_rank_by_year,
     "pnl_by_market_year": standard.pnl_by_market_year,
+    "net_sales": lambda s, b: waterfall.net_sales(load_model(s, b), [2021]),
     # reports
 }
 
