@@ -38,6 +38,7 @@ REPORTS = {
     "market_rank_by_year": standard.market_rank_by_year,
     "pnl_by_market_year": standard.pnl_by_market_year,
     "net_sales": lambda s, b: waterfall.net_sales(load_model(s, b), [2021]),
+    "restatement_impact_on_net_sales": lambda s, b: impact.restatement_impact_on_net_sales(load_model(s, b), load_restatements(s, b)),
     # reports
 }
 
