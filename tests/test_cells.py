@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from grossnet.operators import impact, missed, restatements, revisions, waterfall
+from grossnet.operators import impact, missed, restatements, revisions, segments, waterfall
 from grossnet.plans import budget, standard
 from grossnet.sources.model import SCHEMAS, load_model, load_restatements
 
@@ -74,6 +74,15 @@ def test_sales_are_not_shuffled_for_a_master(spark, tables, large_masters, name)
     assert "shufflepartitionidpassthrough" in plan
 
 
+def test_months_of_a_customer_are_shuffled_together(spark, tables, large_masters):
+    w = waterfall.waterfall(load_model(spark, tables), with_cells=True)
+    found = segments.customer_totals(w)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(customer_code" in plan
+    assert not re.search(r"hashpartitioning\([^)]*month", plan)
+    assert {(r.last_month, r.frequency_months, r.net_sales) for r in found.collect()} == {(DAY, 1, Decimal("86.40"))}
+
+
 def test_every_sale_meets_its_masters(spark, tables, large_masters):
     rows = waterfall.net_sales(load_model(spark, tables)).collect()
     assert len(rows) == 36
