@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grossnet.functions.cells import cells_of
 from grossnet.functions.fiscal import fiscal_year, fiscal_year_bounds, month_start
 from grossnet.functions.measures import TOTAL, prorated, total
 from grossnet.operators.waterfall import waterfall
@@ -34,17 +35,24 @@ def yearly_units(m: SalesModel, year: int) -> DataFrame:
     m = m.without_repeats()
     start, _ = fiscal_year_bounds(year)
     latest = F.col("fiscal_year") == year - 1
-    sums = (
-        waterfall(m)
-        .where(F.col("net_sales").isNotNull())
-        .groupBy("market", "product_code", month_start("date").alias("month"))
+    w = waterfall(m, with_cells=True)
+    in_cell = (
+        w.where(F.col("net_sales").isNotNull())
+        .groupBy(*cells_of(w), "market", "product_code", month_start("date").alias("month"))
         .agg(
-            F.coalesce(F.sum("sold_quantity"), F.lit(0)).alias("units"),
+            F.sum("sold_quantity").alias("units"),
             F.sum(F.when(latest, F.col("sold_quantity"))).alias("sold"),
             total(F.when(latest, F.col("total_gross_price"))).alias("gross"),
             total(F.when(latest, F.col("net_sales"))).alias("net"),
         )
     )
+    # All that follows is by product, so the sums of the cells are shuffled once. A product has at most one per cell, market and month.
+    sums = in_cell.repartition("product_code").groupBy("market", "product_code", "month").agg(
+        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        F.sum("sold").alias("sold"),
+        total(F.col("gross")).alias("gross"),
+        total(F.col("net")).alias("net"),
+    )
     # The calendar bounds the months of a product.
     products = sums.groupBy("market", "product_code").agg(
         F.map_from_entries(F.collect_list(F.struct("month", "units"))).alias("by_month"),

@@ -83,6 +83,15 @@ def test_months_of_a_customer_are_shuffled_together(spark, tables, large_masters
     assert {(r.last_month, r.frequency_months, r.net_sales) for r in found.collect()} == {(DAY, 1, Decimal("86.40"))}
 
 
+def test_sums_of_a_product_are_shuffled_once(spark, tables, large_masters):
+    found = budget.yearly_units(load_model(spark, tables), 2022)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(product_code" in plan
+    assert "hashpartitioning(market" not in plan
+    # Six customers of one market buy 10 units each.
+    assert sorted((r.product_code, r.units) for r in found.where("month = '2021-10-01'").collect()) == [(f"p{p}", [60]) for p in range(6)]
+
+
 def test_every_sale_meets_its_masters(spark, tables, large_masters):
     rows = waterfall.net_sales(load_model(spark, tables)).collect()
     assert len(rows) == 36
