@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grossnet.functions.cells import cells_of
 from grossnet.functions.measures import ONE, TOTAL, money, prorated, total
 from grossnet.operators.restatements import sales_versions
 from grossnet.operators.waterfall import waterfall
@@ -56,15 +57,19 @@ def net_sales_bridge(w: DataFrame) -> DataFrame:
     to the change. Every product and year counts once as the current year and once as the year before
     the next, so the years meet in a sum and need no join.
     """
-    sums = (
+    in_cell = (
         w.where(F.col("net_sales").isNotNull())
-        .groupBy("market", "product_code", "fiscal_year")
+        .groupBy(*cells_of(w), "market", "product_code", "fiscal_year")
         .agg(
             F.sum("sold_quantity").alias("q"),
             total(F.col("total_gross_price")).alias("g"),
             total(F.col("net_sales")).alias("n"),
         )
     )
+    # A product's years meet after one shuffle. It has at most one sum per cell, market and year.
+    sums = in_cell.repartition("product_code").groupBy("market", "product_code", "fiscal_year").agg(
+        F.sum("q").alias("q"), total(F.col("g")).alias("g"), total(F.col("n")).alias("n")
+    )
     turns = F.explode(F.array(F.lit(1), F.lit(0))).alias("now")
     placed = sums.select("*", turns).withColumn("fiscal_year", F.col("fiscal_year") + 1 - F.col("now"))
     of = lambda c, now: F.max(F.when(F.col("now") == now, F.col(c))).alias(f"{c}{now}")

@@ -92,6 +92,12 @@ def test_sums_of_a_product_are_shuffled_once(spark, tables, large_masters):
     assert sorted((r.product_code, r.units) for r in found.where("month = '2021-10-01'").collect()) == [(f"p{p}", [60]) for p in range(6)]
 
 
+def test_years_of_a_product_meet_after_one_shuffle(spark, tables, large_masters):
+    plan = standard.net_sales_bridge(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(product_code" in plan
+    assert not re.search(r"hashpartitioning\([^)]*market#\d+, product_code", plan)
+
+
 def test_every_sale_meets_its_masters(spark, tables, large_masters):
     rows = waterfall.net_sales(load_model(spark, tables)).collect()
     assert len(rows) == 36
